@@ -1,0 +1,17 @@
+"""Join helpers for lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def size_checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    Counting stops as soon as the limit is passed, so checking a large table
+    costs no more than reading ``max_rows + 1`` of its rows. Returns the frame
+    (hinted or not) and whether it was hinted.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(df) if small else df), small

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.operators import charts, ranking, reports
+from callscope.operators import charts, pricing, ranking, records, reports
 from callscope.operators.clean import clean_calls as clean_operator
 from callscope.operators.quality import quality_report
 from callscope.session import use_utc
@@ -163,3 +163,34 @@ def top_callers_per_carrier(spark: SparkSession, data_dir: str, n: int = 3) -> D
 
 def top_contacts_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_contacts_per_caller(clean_records(spark, data_dir))
+
+
+def duplicate_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.duplicate_delivery_stats(raw_records(spark, data_dir))
+
+
+def value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.value_profile(raw_records(spark, data_dir))
+
+
+def rate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.rate_calls(raw_records(spark, data_dir))
+
+
+def carrier_prefix_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.carrier_prefix_mismatches(
+        clean_records(spark, data_dir), tables.number_prefixes(spark, data_dir))
+
+
+def _rerated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.rerate_with_tariffs(
+        clean_records(spark, data_dir), tables.number_prefixes(spark, data_dir),
+        tables.tariff_rates(spark, data_dir))
+
+
+def rerate_with_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.rerate_report(_rerated(spark, data_dir))
+
+
+def billing_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.billing_discrepancies(_rerated(spark, data_dir))

@@ -309,3 +309,111 @@ SELECT caller_number, callee_number, calls, total_calls FROM (
         GROUP BY caller_number, callee_number))
 WHERE rn = 1
 """
+
+DEDUP_CALL_RECORDS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY received_at) AS rn
+  FROM call_records)
+WHERE rn = 1
+"""
+
+DUPLICATE_DELIVERY_STATS_SQL = """
+SELECT record_id, count(*) AS deliveries, count(DISTINCT received_at) AS distinct_arrivals,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM call_records GROUP BY record_id HAVING count(*) > 1
+"""
+
+QUARANTINED_RECORDS_SQL = r"""
+SELECT record_id, received_at, reason FROM (
+  SELECT record_id, received_at,
+         CASE WHEN caller_number IS NULL THEN 'null_caller'
+              WHEN duration IS NULL THEN 'null_duration'
+              WHEN duration < 0 THEN 'negative_duration'
+              WHEN NOT coalesce(regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                                AND try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+                THEN 'bad_timestamp'
+              WHEN call_type IS NULL OR call_type NOT IN ('VOICE', 'SMS', 'DATA') THEN 'bad_call_type'
+              WHEN status IS NULL OR status NOT IN ('ANSWERED', 'FAILED', 'BUSY') THEN 'bad_status'
+         END AS reason
+  FROM call_records)
+WHERE reason IS NOT NULL
+"""
+
+VALUE_PROFILE_SQL = """
+SELECT column_name, value, count(*) AS records,
+       coalesce(CASE WHEN column_name = 'call_type' THEN value IN ('VOICE', 'SMS', 'DATA')
+                     ELSE value IN ('ANSWERED', 'FAILED', 'BUSY') END, false) AS is_valid
+FROM (SELECT 'call_type' AS column_name, call_type AS value FROM call_records
+      UNION ALL SELECT 'status', status FROM call_records)
+GROUP BY column_name, value
+"""
+
+RATE_CALLS_SQL = """
+SELECT record_id, received_at,
+       CAST(round(CASE WHEN call_type = 'VOICE' THEN CAST(duration AS DECIMAL(20,4)) * 0.01
+                       WHEN call_type = 'SMS' THEN CAST(0.50 AS DECIMAL(20,4))
+                       ELSE CAST(data_usage_kb AS DECIMAL(20,4)) * 0.005 END, 2) AS DOUBLE) AS rated_cost
+FROM call_records
+"""
+
+# White space trimmed from carrier names and numbers, no-break space included.
+_EDGE = ("(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)"
+         " || chr(8199) || chr(8239) || chr(65279))")
+
+_CARRIER_CTES = f"""
+, plan AS (
+  SELECT prefix, carrier FROM number_prefixes WHERE regexp_full_match(prefix, '[0-9]{{3}}')
+), names AS (
+  SELECT lower(trim(carrier, {_EDGE})) AS k, min(carrier) AS carrier FROM plan GROUP BY 1
+)
+"""
+
+CARRIER_PREFIX_MISMATCHES_SQL = CLEAN_CTE + _CARRIER_CTES + f"""
+, r AS (
+  SELECT trim(caller_number, {_EDGE}) AS num, caller_operator
+  FROM clean_calls WHERE caller_operator IS NOT NULL
+)
+SELECT r.num AS caller_number,
+       coalesce(names.carrier, trim(r.caller_operator, {_EDGE})) AS recorded_carrier,
+       plan.carrier AS expected_carrier, count(*) AS records
+FROM r JOIN plan ON substr(r.num, 1, 3) = plan.prefix
+LEFT JOIN names ON names.k = lower(trim(r.caller_operator, {_EDGE}))
+WHERE regexp_full_match(r.num, '[0-9]{{10}}')
+  AND lower(trim(r.caller_operator, {_EDGE})) <> lower(trim(plan.carrier, {_EDGE}))
+GROUP BY 1, 2, 3
+"""
+
+_RERATED_CTE = CLEAN_CTE + _CARRIER_CTES + f"""
+, periods AS (
+  SELECT tariff_id, carrier, call_type, rate, valid_from,
+         lead(valid_from) OVER (PARTITION BY carrier, call_type ORDER BY valid_from, tariff_id) AS valid_to
+  FROM tariff_rates
+), rerated AS (
+  SELECT c.record_id, c.received_at, c.call_date, n.carrier, c.call_type, t.tariff_id,
+         CAST(round(t.rate * CAST(CASE c.call_type WHEN 'VOICE' THEN c.duration WHEN 'SMS' THEN 1
+                                                   WHEN 'DATA' THEN c.data_usage_kb END
+                                  AS DECIMAL(12,0)), 2) AS DOUBLE) AS rated_cost,
+         c.cost, c.caller_number
+  FROM clean_calls c
+  LEFT JOIN names n ON n.k = lower(trim(c.caller_operator, {_EDGE}))
+  LEFT JOIN periods t ON t.carrier = n.carrier AND t.call_type = c.call_type
+       AND t.valid_from <= c.call_date AND (t.valid_to IS NULL OR c.call_date < t.valid_to)
+)
+"""
+
+RERATE_WITH_TARIFFS_SQL = _RERATED_CTE + """
+SELECT record_id, received_at, call_date, carrier, call_type, tariff_id, rated_cost FROM rerated
+"""
+
+BILLING_DISCREPANCIES_SQL = _RERATED_CTE + """
+SELECT caller_number, priced_records, mismatched_records,
+       charged_cents / 100.0 AS charged_total, rated_cents / 100.0 AS rated_total,
+       (charged_cents - rated_cents) / 100.0 AS difference
+FROM (SELECT caller_number, count(*) AS priced_records,
+             count(*) FILTER (WHERE abs(cost - rated_cost) >= 0.005 - 1e-9) AS mismatched_records,
+             CAST(sum(CAST(round(cost * 100) AS BIGINT)) AS BIGINT) AS charged_cents,
+             CAST(sum(CAST(round(rated_cost * 100) AS BIGINT)) AS BIGINT) AS rated_cents
+      FROM rerated WHERE rated_cost IS NOT NULL AND cost IS NOT NULL
+      GROUP BY caller_number)
+WHERE mismatched_records > 0
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from callscope.plans import maintenance as M
 from callscope.plans import queries as Q
 from callscope.plans import reference_sql as R
 from tests.compare import assert_same
@@ -43,6 +44,14 @@ CASES = {
     "late_arriving_records": (Q.late_arriving_records, R.LATE_ARRIVING_RECORDS_SQL, False),
     "top_callers_per_carrier": (Q.top_callers_per_carrier, R.TOP_CALLERS_PER_CARRIER_SQL, False),
     "top_contacts_per_caller": (Q.top_contacts_per_caller, R.TOP_CONTACTS_PER_CALLER_SQL, False),
+    "duplicate_delivery_stats": (Q.duplicate_delivery_stats, R.DUPLICATE_DELIVERY_STATS_SQL, False),
+    "value_profile": (Q.value_profile, R.VALUE_PROFILE_SQL, False),
+    "rate_calls": (Q.rate_calls, R.RATE_CALLS_SQL, False),
+    "carrier_prefix_mismatches": (Q.carrier_prefix_mismatches, R.CARRIER_PREFIX_MISMATCHES_SQL, False),
+    "rerate_with_tariffs": (Q.rerate_with_tariffs, R.RERATE_WITH_TARIFFS_SQL, False),
+    "billing_discrepancies": (Q.billing_discrepancies, R.BILLING_DISCREPANCIES_SQL, False),
+    "dedup_call_records": (M.dedup_call_records, R.DEDUP_CALL_RECORDS_SQL, False),
+    "validate_and_quarantine": (M.validate_and_quarantine, R.QUARANTINED_RECORDS_SQL, False),
 }
 
 
