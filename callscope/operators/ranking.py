@@ -112,3 +112,22 @@ def call_edges(clean: DataFrame, n: int | None = None) -> DataFrame:
         return edges
     return edges.orderBy(F.asc_nulls_first("caller_number"), F.asc_nulls_first("callee_number"),
                          F.asc_nulls_first("duration")).limit(n)
+
+
+def reciprocal_pairs(clean: DataFrame) -> DataFrame:
+    """Unordered number pairs with calls in both directions, counted each way.
+
+    One aggregation keyed by the ordered pair (smaller text, larger text)
+    counts both directions at once, so no self-join of the call graph is
+    needed.
+    """
+    a = F.least("caller_number", "callee_number")
+    b = F.greatest("caller_number", "callee_number")
+    forward = F.col("caller_number") == a
+    return (
+        clean.where(F.col("caller_number").isNotNull() & F.col("callee_number").isNotNull()
+                    & (F.col("caller_number") != F.col("callee_number")))
+        .groupBy(a.alias("number_a"), b.alias("number_b"))
+        .agg(F.count_if(forward).alias("calls_a_to_b"), F.count_if(~forward).alias("calls_b_to_a"))
+        .where((F.col("calls_a_to_b") > 0) & (F.col("calls_b_to_a") > 0))
+    )

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.operators import charts, pricing, ranking, records, reports
+from callscope.operators import charts, graph, pricing, quantiles, ranking, records, reports, sketches
 from callscope.operators.clean import clean_calls as clean_operator
 from callscope.operators.quality import quality_report
-from callscope.session import use_utc
+from callscope.session import checkpoint_base, use_utc
 from callscope.sources import tables
 
 
@@ -194,3 +194,41 @@ def rerate_with_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.billing_discrepancies(_rerated(spark, data_dir))
+
+
+def approx_distinct_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_callers(clean_records(spark, data_dir))
+
+
+def approx_distinct_callees_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_callees_per_carrier(clean_records(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_duration_quantiles(clean_records(spark, data_dir))
+
+
+def approx_top_callers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return sketches.approx_top_callers(clean_records(spark, data_dir), share)
+
+
+def duration_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quantiles.duration_percentiles_exact(clean_records(spark, data_dir))
+
+
+def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.reciprocal_pairs(clean_records(spark, data_dir))
+
+
+def call_graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.call_graph_degrees(clean_records(spark, data_dir))
+
+
+def call_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_base(spark)
+    return graph.call_graph_components(clean_records(spark, data_dir))
+
+
+def subscriber_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_base(spark)
+    return graph.subscriber_pagerank(clean_records(spark, data_dir))

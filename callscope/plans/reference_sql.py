@@ -417,3 +417,41 @@ FROM (SELECT caller_number, count(*) AS priced_records,
       GROUP BY caller_number)
 WHERE mismatched_records > 0
 """
+
+DURATION_PERCENTILES_EXACT_SQL = CLEAN_CTE + """
+SELECT call_type, max(n) AS total_calls,
+       CAST(max(duration) FILTER (WHERE rn = (n * 50 + 99) // 100) AS INTEGER) AS median_duration,
+       CAST(max(duration) FILTER (WHERE rn = (n * 95 + 99) // 100) AS INTEGER) AS p95_duration
+FROM (SELECT call_type, duration,
+             row_number() OVER (PARTITION BY call_type ORDER BY duration) AS rn,
+             count(*) OVER (PARTITION BY call_type) AS n
+      FROM clean_calls)
+GROUP BY call_type
+"""
+
+RECIPROCAL_PAIRS_SQL = CLEAN_CTE + """
+SELECT least(caller_number, callee_number) AS number_a,
+       greatest(caller_number, callee_number) AS number_b,
+       count(*) FILTER (WHERE caller_number < callee_number) AS calls_a_to_b,
+       count(*) FILTER (WHERE caller_number > callee_number) AS calls_b_to_a
+FROM clean_calls
+WHERE caller_number IS NOT NULL AND callee_number IS NOT NULL AND caller_number <> callee_number
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE caller_number < callee_number) > 0
+   AND count(*) FILTER (WHERE caller_number > callee_number) > 0
+"""
+
+CALL_GRAPH_DEGREES_SQL = CLEAN_CTE + """
+, both_ AS (
+  SELECT caller_number AS src, callee_number AS dst FROM clean_calls
+  WHERE caller_number IS NOT NULL AND callee_number IS NOT NULL
+), nodes AS (
+  SELECT src AS number FROM both_ UNION SELECT dst FROM both_
+), e AS (SELECT * FROM both_ WHERE src <> dst)
+SELECT n.number,
+       (SELECT count(DISTINCT dst) FROM e WHERE e.src = n.number) AS out_degree,
+       (SELECT count(DISTINCT src) FROM e WHERE e.dst = n.number) AS in_degree,
+       (SELECT count(*) FROM e WHERE e.src = n.number) AS out_calls,
+       (SELECT count(*) FROM e WHERE e.dst = n.number) AS in_calls
+FROM nodes n
+"""
