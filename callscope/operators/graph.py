@@ -12,6 +12,7 @@ checkpoint folder, so a lost executor never forces a replay from the start.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,6 +128,12 @@ def call_graph_components(clean: DataFrame) -> DataFrame:
 DAMPING = 0.85
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
              tolerance: float = 1e-12, rounds_per_check: int = 10,
              max_rounds: int = 2000) -> DataFrame:
@@ -136,44 +143,60 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     Teleport and dangling mass add the same amount to every node, so the
     scores are proportional to the fixed point of y = 1 + damping * P'y,
     where P' moves weight along out-edges only. That iteration needs no global
-    sum per round, so several rounds run lazily as one job; the scores are
-    normalised once at the end. Iteration stops when the normalised scores
-    move by less than ``tolerance`` in total between checks.
+    sum per round, so several rounds run lazily as one job and the scores are
+    normalised once at the end.
+
+    The static edge table is cached hash-partitioned by source, in the layout
+    the per-round aggregation gives the scores, so a round shuffles only the
+    partial sums sent to each target, never the edges. Iteration stops when a
+    check finds the scores moved by less than ``tolerance`` of their total.
     """
+    parts = _shuffle_partitions(edges)
     out_weight = edges.groupBy("src").agg(F.sum("calls").alias("out_calls"))
-    flow = _cut(
+    flow = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("calls") / F.col("out_calls")).alias("share"))
+        .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    node_list = _cut(nodes.select(F.col("node")))
-    scores = node_list.select("node", F.lit(1.0).alias("y"))
-    previous = None
-    done = 0
-    while done < max_rounds:
-        for _ in range(rounds_per_check):
-            incoming = (
-                flow.join(scores.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("y") * F.col("share")).alias("inflow"))
-            )
-            scores = (
-                node_list.join(incoming, "node", "left")
-                .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                        .alias("y"))
-            )
-        done += rounds_per_check
-        scores = _cut(scores)
-        total = scores.agg(F.sum("y")).first()[0] or 0.0
-        normalised = scores.select("node", (F.col("y") / F.lit(total)).alias("rank"))
-        if previous is not None:
-            moved = (
-                normalised.join(previous.withColumnRenamed("rank", "before"), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0] or 0.0
-            )
-            if moved < tolerance:
-                break
-        previous = _cut(normalised)
-    return normalised.select(F.col("node").alias("number"), F.col("rank").alias("pagerank"))
+    node_list = nodes.select("node").repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def step(scores: DataFrame) -> DataFrame:
+        sent = (
+            flow.join(scores.withColumnRenamed("node", "src"), "src")
+            .select(F.col("dst").alias("node"), (F.col("y") * F.col("share")).alias("inflow"))
+        )
+        everyone = node_list.select("node", F.lit(0.0).alias("inflow"))
+        return sent.unionByName(everyone).groupBy("node").agg(
+            (F.lit(1.0) + F.lit(damping) * F.sum("inflow")).alias("y"))
+
+    try:
+        scores = _cut(node_list.select("node", F.lit(1.0).alias("y")))
+        total = float(scores.count())
+        previous = None
+        done = 0
+        while done < max_rounds:
+            for _ in range(rounds_per_check):
+                scores = step(scores)
+            done += rounds_per_check
+            scores = _cut(scores)
+            if previous is None:
+                total = scores.agg(F.sum("y")).first()[0] or 0.0
+            else:
+                check = (
+                    scores.join(previous.withColumnRenamed("y", "before"), "node")
+                    .agg(F.sum("y").alias("total"),
+                         F.sum(F.abs(F.col("y") - F.col("before"))).alias("moved"))
+                    .first()
+                )
+                total = check["total"] or 0.0
+                if (check["moved"] or 0.0) <= tolerance * total:
+                    break
+            previous = scores
+    finally:
+        flow.unpersist()
+        node_list.unpersist()
+    return scores.select(F.col("node").alias("number"), (F.col("y") / F.lit(total)).alias("pagerank"))
 
 
 def subscriber_pagerank(clean: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def fraud_pipeline(seed: int = SEED) -> Pipeline:
     """Gradient-boosted trees on the caller features."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=50, maxDepth=3, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, seed=seed),
     ])
 
 
