@@ -6,7 +6,7 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from callscope.operators import charts, graph, pricing, quantiles, ranking, records, reports, sketches
 from callscope.operators.clean import clean_calls as clean_operator
@@ -24,9 +24,17 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_operator(raw_records(spark, data_dir))
 
 
+def clean_calls_observed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Observation]:
+    """Clean call records and an observation that holds, once the records
+    have been read, the raw row count and the negative durations dropped."""
+    seen = Observation("clean_calls")
+    return clean_operator(raw_records(spark, data_dir), seen), seen
+
+
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean call records (see ``callscope.operators.clean.clean_calls``)."""
-    return clean_records(spark, data_dir)
+    """Clean call records (see ``callscope.operators.clean.clean_calls``),
+    counting negative durations as they are dropped."""
+    return clean_calls_observed(spark, data_dir)[0]
 
 
 def quality_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,15 @@ def test_query_matches_sql(spark, sf001, name):
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     query, sql, ordered = CASES[name]
     assert_same(query(spark, odd_dir), odd_dir, sql, ordered)
+
+
+def test_clean_calls_counts_negative_durations(spark, odd_dir):
+    from tests.compare import duckdb_rows
+
+    clean, seen = Q.clean_calls_observed(spark, odd_dir)
+    kept = clean.count()
+    _, expected = duckdb_rows(odd_dir, "SELECT count(*), count(*) FILTER (WHERE duration < 0), "
+                                       "count(*) FILTER (WHERE duration >= 0) FROM call_records")
+    assert seen.get["raw_records"] == expected[0][0]
+    assert seen.get["negative_durations"] == expected[0][1]
+    assert kept == expected[0][2]
