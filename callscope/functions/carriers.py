@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, including the no-break space U+00A0 that
-# some switches append to carrier names.
-_EDGE_SPACE = r"^[\s\u00A0\u2007\u202F\uFEFF]+|[\s\u00A0\u2007\u202F\uFEFF]+$"
+# White space removed from both ends of names and numbers: space, tab, line
+# feed, vertical tab, form feed, carriage return, the no-break space U+00A0 that
+# some switches append to carrier names, figure and narrow no-break spaces, and
+# the byte-order mark.
+EDGE_SPACE = " \t\n\u000b\f\r\u00a0\u2007\u202f\ufeff"
 
 
 def strip_spaces(text: Column) -> Column:
     """Text with white space (no-break space included) removed at both ends."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.trim(text, F.lit(EDGE_SPACE))
 
 
 def carrier_key(name: Column) -> Column:
@@ -29,3 +31,8 @@ def ten_digit_number(number: Column) -> Column:
 def number_prefix(number: Column) -> Column:
     """First three digits of a ten-digit number, else NULL."""
     return F.substring(ten_digit_number(number), 1, 3)
+
+
+def prefix_of_checked(number: Column) -> Column:
+    """First three digits of a number already checked by ``ten_digit_number``."""
+    return F.substring(number, 1, 3)

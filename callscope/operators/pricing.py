@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions import measures as M
-from callscope.functions.carriers import carrier_key, number_prefix, strip_spaces, ten_digit_number
+from callscope.functions.carriers import carrier_key, prefix_of_checked, strip_spaces, ten_digit_number
 from callscope.functions.rating import fixed_tariff_cost
 from callscope.operators.lookup import size_checked_broadcast
 
@@ -46,7 +46,7 @@ def carrier_prefix_mismatches(clean: DataFrame, prefixes: DataFrame) -> DataFram
         .select(ten_digit_number(F.col("caller_number")).alias("caller_number"),
                 "caller_operator")
         .where(F.col("caller_number").isNotNull())
-        .withColumn("prefix", number_prefix(F.col("caller_number")))
+        .withColumn("prefix", prefix_of_checked(F.col("caller_number")))
         .join(numbering_plan(prefixes), "prefix")
         .withColumn("carrier_key", carrier_key(F.col("caller_operator")))
         .where(F.col("carrier_key") != carrier_key(F.col("expected_carrier")))
