@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.session import settings
+
 
 def call_pairs(clean: DataFrame) -> DataFrame:
     """(src, dst, calls) for records with both numbers, self-calls included."""
@@ -97,6 +99,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     component, by alternating large-star and small-star rounds (Kiveris et
     al., 2014) until a round changes nothing; rounds grow only
     logarithmically with the graph size."""
+    current = _star_rounds(edges, max_rounds)
+    parent = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
+    return (
+        nodes.join(parent, "node", "left")
+        .select(F.col("node").alias("number"),
+                F.least(F.col("node"), F.coalesce(F.col("root"), F.col("node"))).alias("component"))
+    )
+
+
+def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Alternate star rounds until the edge set stops changing."""
     current = _cut(
         edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
         .distinct()
@@ -112,12 +125,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             break
     else:
         raise RuntimeError("connected components did not converge")
-    parent = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
-    return (
-        nodes.join(parent, "node", "left")
-        .select(F.col("node").alias("number"),
-                F.least(F.col("node"), F.coalesce(F.col("root"), F.col("node"))).alias("component"))
-    )
+    return current
 
 
 def call_graph_components(clean: DataFrame) -> DataFrame:
@@ -127,6 +135,11 @@ def call_graph_components(clean: DataFrame) -> DataFrame:
 
 DAMPING = 0.85
 
+# PageRank rounds are many small stages over data whose partitioning is set
+# explicitly; adaptive re-planning after each of them costs more than it saves,
+# so it is switched off while the rounds run and restored afterwards.
+ITERATION_SETTINGS = {"spark.sql.adaptive.enabled": "false"}
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf
@@ -171,31 +184,39 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             (F.lit(1.0) + F.lit(damping) * F.sum("inflow")).alias("y"))
 
     try:
-        scores = _cut(node_list.select("node", F.lit(1.0).alias("y")))
-        total = float(scores.count())
-        previous = None
-        done = 0
-        while done < max_rounds:
-            for _ in range(rounds_per_check):
-                scores = step(scores)
-            done += rounds_per_check
-            scores = _cut(scores)
-            if previous is None:
-                total = scores.agg(F.sum("y")).first()[0] or 0.0
-            else:
-                check = (
-                    scores.join(previous.withColumnRenamed("y", "before"), "node")
-                    .agg(F.sum("y").alias("total"),
-                         F.sum(F.abs(F.col("y") - F.col("before"))).alias("moved"))
-                    .first()
-                )
-                total = check["total"] or 0.0
-                if (check["moved"] or 0.0) <= tolerance * total:
-                    break
-            previous = scores
+        with settings(edges.sparkSession, ITERATION_SETTINGS):
+            scores = _iterate_pagerank(node_list, step, tolerance, rounds_per_check, max_rounds)
     finally:
         flow.unpersist()
         node_list.unpersist()
+    return scores
+
+
+def _iterate_pagerank(node_list: DataFrame, step, tolerance: float, rounds_per_check: int,
+                      max_rounds: int) -> DataFrame:
+    """Run rounds until a check finds the scores settled; cut lineage per check."""
+    scores = _cut(node_list.select("node", F.lit(1.0).alias("y")))
+    total = float(scores.count())
+    previous = None
+    done = 0
+    while done < max_rounds:
+        for _ in range(rounds_per_check):
+            scores = step(scores)
+        done += rounds_per_check
+        scores = _cut(scores)
+        if previous is None:
+            total = scores.agg(F.sum("y")).first()[0] or 0.0
+        else:
+            check = (
+                scores.join(previous.withColumnRenamed("y", "before"), "node")
+                .agg(F.sum("y").alias("total"),
+                     F.sum(F.abs(F.col("y") - F.col("before"))).alias("moved"))
+                .first()
+            )
+            total = check["total"] or 0.0
+            if (check["moved"] or 0.0) <= tolerance * total:
+                break
+        previous = scores
     return scores.select(F.col("node").alias("number"), (F.col("y") / F.lit(total)).alias("pagerank"))
 
 
