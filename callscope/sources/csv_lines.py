@@ -125,3 +125,20 @@ def split_file_text(files: DataFrame) -> DataFrame:
         pieces.where((F.col("pos") < F.col("pieces") - 1) | (F.col("line") != ""))
         .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     )
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Lines of the raw CSV export files under ``path``, as delivered: one row
+    per line with the file's own name and 1-based line number. Each file is
+    read whole by one task so its line numbers are kept; export files are
+    bounded in size, and files spread over tasks."""
+    files = (
+        spark.read.format("text").option("wholetext", "true").load(path)
+        .select(F.col("_metadata.file_name").alias("file_name"), "value")
+    )
+    return split_file_text(files)
+
+
+def ingest_export_files(spark, path: str) -> DataFrame:
+    """Typed records of the raw CSV export files under ``path``."""
+    return parse_cdr_lines(read_export_files(spark, path))
