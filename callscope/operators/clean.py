@@ -1,8 +1,13 @@
-"""Cleaning: from mediated records to clean call records."""
+"""Cleaning: from mediated records to clean call records.
+
+Each step is a small DataFrame transform; ``clean_calls`` composes them with
+``DataFrame.transform``. Catalyst collapses the projections into one and
+pushes the duration filter into the scan.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callscope.functions.time import parse_event_time
@@ -17,6 +22,47 @@ def negative_duration_metrics() -> list:
     ]
 
 
+def drop_negative_durations(df: DataFrame) -> DataFrame:
+    """Keep rows whose duration is at least 0 (NULL durations go too)."""
+    return df.where(F.col("duration") >= 0)
+
+
+def parse_timestamp(df: DataFrame) -> DataFrame:
+    """Replace the event-time text by a UTC timestamp, NULL when the text is
+    not exactly ``yyyy-MM-dd HH:mm:ss`` and a real time; the row stays."""
+    return df.withColumn("timestamp", parse_event_time(F.col("timestamp")))
+
+
+def fill_data_usage(df: DataFrame) -> DataFrame:
+    """NULL data usage becomes 0; cost is left as it is."""
+    return df.withColumn("data_usage_kb", F.coalesce(F.col("data_usage_kb"), F.lit(0)))
+
+
+def call_success(status: Column) -> Column:
+    """1 when the status is exactly ``ANSWERED``, else 0 (NULL included)."""
+    return F.when(status == F.lit(ANSWERED), 1).otherwise(0)
+
+
+def effective_duration(success: Column, duration: Column) -> Column:
+    """The duration of answered calls, 0 for the others, for every call type."""
+    return F.when(success == 1, duration).otherwise(0)
+
+
+def time_parts(df: DataFrame) -> DataFrame:
+    """Append the calendar date and the hour (0..23) of the parsed time."""
+    return df.withColumns({
+        "call_date": F.to_date("timestamp"),
+        "call_hour": F.hour("timestamp"),
+    })
+
+
+def outcome(df: DataFrame) -> DataFrame:
+    """Append the success flag and the effective duration."""
+    flagged = df.withColumn("call_success", call_success(F.col("status")))
+    return flagged.withColumn(
+        "effective_duration", effective_duration(F.col("call_success"), F.col("duration")))
+
+
 def clean_calls(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Clean call records, one row per raw row with a duration of at least 0.
 
@@ -32,19 +78,11 @@ def clean_calls(raw: DataFrame, observation: Observation | None = None) -> DataF
     """
     if observation is not None:
         raw = raw.observe(observation, *negative_duration_metrics())
-    answered = F.col("status") == F.lit(ANSWERED)
-    kept = raw.where(F.col("duration") >= 0)
-    typed = kept.select(
-        *[parse_event_time(F.col(c)).alias(c) if c == "timestamp"
-          else F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "data_usage_kb"
-          else F.col(c)
-          for c in CALL_RECORD_COLUMNS],
-        F.when(answered, 1).otherwise(0).alias("call_success"),
-    )
-    return typed.select(
-        *CALL_RECORD_COLUMNS,
-        F.to_date("timestamp").alias("call_date"),
-        F.hour("timestamp").alias("call_hour"),
-        "call_success",
-        F.when(F.col("call_success") == 1, F.col("duration")).otherwise(0).alias("effective_duration"),
+    return (
+        raw.select(*CALL_RECORD_COLUMNS)
+        .transform(drop_negative_durations)
+        .transform(parse_timestamp)
+        .transform(fill_data_usage)
+        .transform(time_parts)
+        .transform(outcome)
     )
