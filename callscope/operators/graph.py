@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.session import settings
+from callscope.session import checkpoint_base, settings
 
 
 def call_pairs(clean: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def call_graph_degrees(clean: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage."""
+    checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
