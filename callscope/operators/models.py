@@ -7,6 +7,8 @@ fit's lineage short.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -44,26 +46,30 @@ def _fit_or_prior(train: DataFrame, seed: int):
 
 
 def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = FOLDS, seed: int = SEED,
-                 model_path: str | None = None) -> DataFrame:
+                 model_path: str | None = None, parallelism: int = FOLDS + 1) -> DataFrame:
     """Fraud probability for every caller in ``features``.
 
     Labeled callers are scored out of fold: callers are split into ``folds``
     groups by a hash of their number and each group is scored by a model
     trained on the others, so no score comes from a model that saw its own
     label. Unlabeled callers are scored by a model trained on every label,
-    which is saved to ``model_path`` for scoring new callers.
+    which is saved to ``model_path`` for scoring new callers. The fold
+    models and the full model are independent and are fitted concurrently
+    (``parallelism`` Spark jobs at a time), as Spark ML's cross-validator does.
     """
     targets = labels.select("caller_number", F.col("is_fraud").cast("double").alias("label"))
     labeled = features.join(targets, "caller_number").withColumn(
         "fold", F.pmod(F.xxhash64("caller_number"), F.lit(folds)))
     unlabeled = features.join(targets, "caller_number", "left_anti")
+    trainings = [labeled.where(F.col("fold") != k) for k in range(folds)] + [labeled]
+    with ThreadPool(min(parallelism, len(trainings))) as pool:
+        fitted = pool.map(lambda train: _fit_or_prior(train, seed), trainings)
     parts = []
-    for k in range(folds):
-        model, prior = _fit_or_prior(labeled.where(F.col("fold") != k), seed)
+    for k, (model, prior) in enumerate(fitted[:folds]):
         held_out = labeled.where(F.col("fold") == k)
         parts.append(_score(model, held_out) if model is not None else
                      held_out.select("caller_number", F.lit(prior).alias("fraud_score")))
-    full, prior = _fit_or_prior(labeled, seed)
+    full, prior = fitted[folds]
     if full is not None:
         if model_path:
             full.write().overwrite().save(model_path)
