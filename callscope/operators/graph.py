@@ -160,26 +160,45 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     sum per round, so several rounds run lazily as one job and the scores are
     normalised once at the end.
 
-    The static edge table is cached hash-partitioned by source, in the layout
-    the per-round aggregation gives the scores, so a round shuffles only the
-    partial sums sent to each target, never the edges. Iteration stops when a
-    check finds the scores moved by less than ``tolerance`` of their total.
+    The edge table is cached once, hash-partitioned by (source, salt). An
+    ordinary source has the single salt -1. A source with more edges than a
+    quarter of an even partition's share is heavy (there are at most
+    4 x partitions of them): its edges are salted by target over all
+    partitions and its score is copied once per salt, so a hot platform number
+    never piles its edges into one task. Each round reads the previous scores
+    once, shuffles them (with the heavy copies) to their edges, and shuffles
+    the partial sums sent to each target; the edges never move. Iteration
+    stops when a check finds the scores moved by less than ``tolerance`` of
+    their total.
     """
     parts = _shuffle_partitions(edges)
-    out_weight = edges.groupBy("src").agg(F.sum("calls").alias("out_calls"))
+    fanout = edges.groupBy("src").agg(F.sum("calls").alias("out_calls"),
+                                      F.count(F.lit(1)).alias("fanout"))
+    total_edges = fanout.agg(F.sum("fanout")).first()[0] or 0
+    limit = max(1, -(-total_edges // (4 * parts)))
+    is_heavy = F.col("fanout") > limit
     flow = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("calls") / F.col("out_calls")).alias("share"))
-        .repartition(parts, "src")
+        edges.join(fanout, "src")
+        .select("src", "dst", (F.col("calls") / F.col("out_calls")).alias("share"),
+                F.when(is_heavy, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(-1).alias("salt"))
+        .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # At most 4 x partitions rows: safe to broadcast, and fixed for all rounds.
+    heavy_salts = F.broadcast(
+        fanout.where(is_heavy).select(
+            "src", F.sequence(F.lit(0), F.lit(parts - 1)).alias("salts"))
+    )
     node_list = nodes.select("node").repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
 
     def step(scores: DataFrame) -> DataFrame:
-        sent = (
-            flow.join(scores.withColumnRenamed("node", "src"), "src")
-            .select(F.col("dst").alias("node"), (F.col("y") * F.col("share")).alias("inflow"))
+        routed = (
+            scores.withColumnRenamed("node", "src")
+            .join(heavy_salts, "src", "left")
+            .select("src", "y", F.explode(F.coalesce("salts", F.array(F.lit(-1)))).alias("salt"))
         )
+        sent = flow.join(routed, ["src", "salt"]).select(
+            F.col("dst").alias("node"), (F.col("y") * F.col("share")).alias("inflow"))
         everyone = node_list.select("node", F.lit(0.0).alias("inflow"))
         return sent.unionByName(everyone).groupBy("node").agg(
             (F.lit(1.0) + F.lit(damping) * F.sum("inflow")).alias("y"))

@@ -64,8 +64,9 @@ def start_dedup(spark: SparkSession, landing_dir: str, table_dir: str,
     use_utc(spark)
 
     def first_deliveries(batch: DataFrame, epoch: int) -> DataFrame:
+        firsts = records.dedup_call_records(batch)
         seen = sinks.earlier_epochs(spark, table_dir, epoch, CALL_RECORDS_SCHEMA).select("record_id")
-        return records.dedup_call_records(batch).join(seen, "record_id", "left_anti")
+        return firsts.join(sinks.already_written(seen, firsts, "record_id"), "record_id", "left_anti")
 
     stream = sources.record_stream(spark, landing_dir)
     return sinks.per_epoch_batches(stream, table_dir, checkpoint_dir, first_deliveries, "append")
@@ -99,10 +100,11 @@ def start_high_usage_alerts(spark: SparkSession, landing_dir: str, table_dir: st
 
     def new_alerts(batch: DataFrame, epoch: int) -> DataFrame:
         over = batch.where(F.col("total_duration_seconds") > F.lit(60 * threshold_minutes))
-        seen = sinks.earlier_epochs(spark, table_dir, epoch, ALERTS_SCHEMA).withColumnRenamed(
+        seen = sinks.earlier_epochs(spark, table_dir, epoch, ALERTS_SCHEMA)
+        known = sinks.already_written(seen, over, "caller_number").withColumnRenamed(
             "caller_number", "alerted")
         return (
-            over.join(seen, over["caller_number"].eqNullSafe(seen["alerted"]), "left_anti")
+            over.join(known, over["caller_number"].eqNullSafe(known["alerted"]), "left_anti")
             .select("caller_number")
         )
 

@@ -65,6 +65,22 @@ def earlier_epochs(spark: SparkSession, table_dir: str, epoch: int, schema) -> D
     return spark.read.parquet(table_dir).where(F.col(EPOCH) < epoch).drop(EPOCH)
 
 
+def already_written(written: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keys of ``batch`` that ``written`` already holds (NULL matches NULL).
+
+    The table is probed with a semi-join against the batch's keys rather than
+    anti-joined whole: the batch is the small side, so the planner can build
+    it once and stream the table's key column past it without shuffling the
+    table, and the result is no larger than the batch.
+    """
+    keys = batch.select(F.col(key).alias("probe")).distinct()
+    return (
+        written.select(key)
+        .join(keys, F.col(key).eqNullSafe(F.col("probe")), "left_semi")
+        .distinct()
+    )
+
+
 def latest_by_key(spark: SparkSession, table_dir: str, keys: list[str], schema) -> DataFrame:
     """Current state of an upserted table: for each key, the row written by
     the latest batch. The arg-max aggregates with a map-side phase."""

@@ -147,3 +147,20 @@ def test_sketches_within_bounds(spark, request, folder):
             target = -(-int(q * 100) * n // 100)
             ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_pagerank_with_a_hot_source(spark):
+    # A made-up star: one source calls 300 numbers, which call a few others, so
+    # the hot source's edges are split from the rest.
+    pairs = [("hub", f"s{i:03d}") for i in range(300)] + [(f"s{i:03d}", f"s{(i * 7) % 300:03d}")
+                                                           for i in range(0, 300, 3)]
+    pairs += [("s001", "hub"), ("s002", "hub"), ("lone", "lone")]
+    df = spark.createDataFrame([(a, b, 1 + (len(a) + len(b)) % 3) for a, b in pairs],
+                               "src string, dst string, calls long")
+    got = {r.number: r.pagerank for r in graph.pagerank(graph.graph_nodes(df), graph.graph_edges(df)).collect()}
+    expected_pairs = [(a, b) for a, b, w in [(a, b, 1 + (len(a) + len(b)) % 3) for a, b in pairs]
+                      for _ in range(w)]
+    expected = brute_pagerank(expected_pairs)
+    assert set(got) == set(expected)
+    for node, value in expected.items():
+        assert got[node] == pytest.approx(value, rel=1e-8, abs=1e-13)
