@@ -9,20 +9,22 @@ from callscope.functions.time import parse_event_time
 from callscope.schema import CALL_RECORD_COLUMNS, VALID_CALL_TYPES, VALID_STATUSES
 
 
-def dedup_call_records(records: DataFrame) -> DataFrame:
+def dedup_call_records(records: DataFrame, keep: dict[str, F.Column] | None = None) -> DataFrame:
     """One row per ``record_id``: the delivery with the smallest ``received_at``.
 
     Rows with equal record_id and received_at are identical, so the arg-min of
     a (received_at, row) struct is exact. The aggregation has a map-side phase:
     copies landing in the same task are merged before the shuffle. Running it
-    on its own output changes nothing.
+    on its own output changes nothing. ``keep`` adds further aggregates per
+    record id, as named columns after the record's own.
     """
+    keep = keep or {}
     others = [c for c in CALL_RECORD_COLUMNS if c not in ("record_id", "received_at")]
     first = F.min(F.struct("received_at", *others)).alias("first")
     return (
-        records.groupBy("record_id").agg(first)
+        records.groupBy("record_id").agg(first, *[agg.alias(name) for name, agg in keep.items()])
         .select("record_id", *[F.col(f"first.{c}").alias(c) for c in others],
-                F.col("first.received_at").alias("received_at"))
+                F.col("first.received_at").alias("received_at"), *keep)
     )
 
 

@@ -56,20 +56,28 @@ def start_dedup(spark: SparkSession, landing_dir: str, table_dir: str,
                 checkpoint_dir: str) -> StreamingQuery:
     """Pass each record id once, with its earliest delivery.
 
-    Within a micro-batch the earliest delivery per id is chosen exactly; ids
-    already passed by earlier batches are then removed with an anti-join
-    against the table. Records arrive in delivery order, so a first delivery
-    is never in a later batch than a repeat.
+    The state store keeps, per record id, its earliest delivery and the
+    times of the first and the latest micro-batch that carried it.
+    ``current_timestamp()`` in a stream is the batch's own time, saved with
+    its offsets, so a replayed batch sees the same value. The aggregation runs
+    in update mode: each batch receives only the ids it touched, and an id is
+    new exactly when its first batch is its latest. A batch therefore costs
+    work in proportion to its own size, never to the table written so far.
+    Records arrive in delivery order, so an id's earliest delivery is in its
+    first batch.
     """
     use_utc(spark)
+    stream = sources.record_stream(spark, landing_dir).withColumn("batch_time", F.current_timestamp())
+    firsts = records.dedup_call_records(stream, {
+        "first_batch": F.min("batch_time"), "latest_batch": F.max("batch_time")})
 
     def first_deliveries(batch: DataFrame, epoch: int) -> DataFrame:
-        firsts = records.dedup_call_records(batch)
-        seen = sinks.earlier_epochs(spark, table_dir, epoch, CALL_RECORDS_SCHEMA).select("record_id")
-        return firsts.join(sinks.already_written(seen, firsts, "record_id"), "record_id", "left_anti")
+        return (
+            batch.where(F.col("first_batch") == F.col("latest_batch"))
+            .drop("first_batch", "latest_batch")
+        )
 
-    stream = sources.record_stream(spark, landing_dir)
-    return sinks.per_epoch_batches(stream, table_dir, checkpoint_dir, first_deliveries, "append")
+    return sinks.per_epoch_batches(firsts, table_dir, checkpoint_dir, first_deliveries)
 
 
 def start_running_report(spark: SparkSession, report: str, landing_dir: str, table_dir: str,

@@ -117,6 +117,27 @@ def test_stream_dedup_keeps_first_arrivals(spark):
     assert same(got, records.dedup_call_records(all_records(spark)))
 
 
+def test_stream_dedup_replayed_batch_writes_once(spark):
+    """A batch whose output was written but whose commit was lost (a crash
+    between the two) runs again on restart and lands once."""
+    base = tempfile.mkdtemp(prefix="callscope-stream-replay-")
+    landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    for rows in DELIVERIES:
+        spark.createDataFrame(rows, CALL_RECORDS_SCHEMA).write.mode("append").parquet(landing)
+        run_available(jobs.start_dedup(spark, landing, table, ckpt))
+    before = jobs.read_epoch_table(spark, table, CALL_RECORDS_SCHEMA)
+    expected = normalise(map(tuple, before.collect()), False)
+    commits = os.path.join(ckpt, "commits")
+    last = max(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_available(jobs.start_dedup(spark, landing, table, ckpt))
+    after = jobs.read_epoch_table(spark, table, CALL_RECORDS_SCHEMA)
+    assert normalise(map(tuple, after.collect()), False) == expected
+    assert after.count() == 6
+
+
 def test_stream_running_report_equals_batch(spark):
     got = replay(spark, lambda s, l, t, c: jobs.start_running_report(s, "user_activity", l, t, c),
                  lambda t: jobs.read_running_report(spark, "user_activity", t))
