@@ -115,14 +115,16 @@ def _star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
         edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
         .distinct()
     )
+    size = current.count()
     for _ in range(max_rounds):
         updated = _cut(_small_star(_large_star(current)))
-        changed = (
-            updated.join(current, ["u", "v"], "left_anti").limit(1).count()
-            + current.join(updated, ["u", "v"], "left_anti").limit(1).count()
-        )
-        current = updated
-        if changed == 0:
+        # Both edge sets are distinct, so they are equal exactly when they have
+        # the same size and their intersection is that large: one join, and
+        # the sizes come from the checkpoints without a shuffle.
+        new_size = updated.count()
+        unchanged = new_size == size and updated.join(current, ["u", "v"]).count() == size
+        current, size = updated, new_size
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
