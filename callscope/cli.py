@@ -1,11 +1,13 @@
 """Command-line entry for ``spark-submit``.
 
-Examples::
+Ship the package with the job and submit this file::
 
-    spark-submit callscope/cli.py report-job --data-dir s3a://cdr/feed --output-dir s3a://cdr/reports
-    spark-submit callscope/cli.py chart-job --reports-dir s3a://cdr/reports --output-dir s3a://cdr/charts
-    spark-submit callscope/cli.py query user_activity --data-dir s3a://cdr/feed --output s3a://cdr/out/ua
+    zip -r callscope.zip callscope
+    spark-submit --py-files callscope.zip callscope/cli.py report-job --data-dir s3a://cdr/feed --output-dir s3a://cdr/reports
+    spark-submit --py-files callscope.zip callscope/cli.py chart-job --reports-dir s3a://cdr/reports --output-dir s3a://cdr/charts
+    spark-submit --py-files callscope.zip callscope/cli.py query user_activity --data-dir s3a://cdr/feed --output s3a://cdr/out/ua
 
+Locally, from the folder holding the package: ``python -m callscope.cli query ...``.
 The data folder holds the stored tables as ``<name>.parquet``. Cluster jobs
 need ``spark.checkpoint.dir`` set to a shared folder.
 """
