@@ -155,3 +155,38 @@ def test_stream_alerts_once_per_caller(spark):
 def test_stream_clean_append_equals_batch(spark):
     got = replay(spark, jobs.start_clean_append, lambda t: spark.read.parquet(t))
     assert same(got, clean_calls(all_records(spark)))
+
+
+# Made-up feed for the event-time windows: the second delivery moves the latest
+# event time to 13:00 and also brings an early record that is still in time;
+# the third brings a 10:10 record more than two hours behind it, which is late.
+WINDOW_FEED = [
+    [record(11, "6120000001", "2026-03-02 10:00:00", "VOICE", 30, "ANSWERED", T0),
+     record(12, "6120000002", "2026-03-02 10:05:00", "SMS", 1, "FAILED", T0),
+     record(13, "6120000001", "2026-03-02 10:20:00", "DATA", 50, "ANSWERED", T0)],
+    [record(14, "6120000003", "2026-03-02 13:00:00", "VOICE", 40, "ANSWERED", T0 + dt.timedelta(hours=1)),
+     record(15, "6120000003", "2026-03-02 09:00:00", "VOICE", 20, "ANSWERED", T0 + dt.timedelta(hours=1))],
+    [record(16, "6120000001", "2026-03-02 10:10:00", "VOICE", 99, "ANSWERED", T0 + dt.timedelta(hours=2)),
+     record(17, "6120000002", "2026-03-02 13:05:00", "SMS", 1, "ANSWERED", T0 + dt.timedelta(hours=2))],
+]
+
+
+def test_stream_event_windows_drop_late_records(spark):
+    base = tempfile.mkdtemp(prefix="callscope-stream-windows-")
+    landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    for rows in WINDOW_FEED:
+        spark.createDataFrame(rows, CALL_RECORDS_SCHEMA).write.mode("append").parquet(landing)
+        run_available(jobs.start_event_windows(spark, landing, table, ckpt))
+    got = spark.read.parquet(table).select(
+        F.date_format("window_start", "HH:mm").alias("start"),
+        F.date_format("window_end", "HH:mm").alias("end"),
+        "total_calls", "voice_calls", "sms_count", "data_sessions", "successful_calls",
+        "total_duration_seconds",
+    ).collect()
+    # Windows whose end the watermark (latest event time less two hours) has
+    # passed are final; the 13:00 window is still open and not yet written.
+    assert sorted(tuple(r) for r in got) == [
+        ("09:00", "09:15", 1, 1, 0, 0, 1, 20),
+        ("10:00", "10:15", 2, 1, 1, 0, 1, 30),
+        ("10:15", "10:30", 1, 0, 0, 1, 1, 50),
+    ]
