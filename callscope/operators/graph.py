@@ -163,15 +163,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     normalised once at the end.
 
     The edge table is cached once, hash-partitioned by (source, salt). An
-    ordinary source has the single salt -1. A source with more edges than a
-    quarter of an even partition's share is heavy (there are at most
-    4 x partitions of them): its edges are salted by target over all
-    partitions and its score is copied once per salt, so a hot platform number
-    never piles its edges into one task. Each round reads the previous scores
-    once, shuffles them (with the heavy copies) to their edges, and shuffles
-    the partial sums sent to each target; the edges never move. Iteration
-    stops when a check finds the scores moved by less than ``tolerance`` of
-    their total.
+    ordinary source has the single salt -1. A source with more edges than
+    ``limit``, a quarter of an even partition's share, is heavy (there are at
+    most 4 x partitions of them): its edges are salted by target into one
+    bucket per ``limit`` edges, at most one per partition, and its score is
+    copied once per bucket, so a hot platform number never piles its edges
+    into one task. Only (source, bucket count) pairs of heavy sources are
+    broadcast, and the copies sum to at most 8 x partitions rows per round,
+    both bounded by the partition count, not the data. Each round reads the
+    previous scores once, shuffles them (with the heavy copies) to their
+    edges, and shuffles the partial sums sent to each target; the edges never
+    move. Iteration stops when a check finds the scores moved by less than
+    ``tolerance`` of their total.
     """
     parts = _shuffle_partitions(edges)
     fanout = edges.groupBy("src").agg(F.sum("calls").alias("out_calls"),
@@ -179,25 +182,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
     total_edges = fanout.agg(F.sum("fanout")).first()[0] or 0
     limit = max(1, -(-total_edges // (4 * parts)))
     is_heavy = F.col("fanout") > limit
+    buckets = F.least(F.lit(parts), F.ceil(F.col("fanout") / F.lit(limit))).cast("int")
     flow = (
         edges.join(fanout, "src")
         .select("src", "dst", (F.col("calls") / F.col("out_calls")).alias("share"),
-                F.when(is_heavy, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(-1).alias("salt"))
+                F.when(is_heavy, F.pmod(F.xxhash64("dst"), buckets)).otherwise(-1)
+                .cast("int").alias("salt"))
         .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # At most 4 x partitions rows: safe to broadcast, and fixed for all rounds.
-    heavy_salts = F.broadcast(
-        fanout.where(is_heavy).select(
-            "src", F.sequence(F.lit(0), F.lit(parts - 1)).alias("salts"))
+    # At most 4 x partitions rows of (source, bucket count), kept for all rounds.
+    heavy_buckets = (
+        fanout.where(is_heavy).select("src", buckets.alias("buckets"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     node_list = nodes.select("node").repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
 
     def step(scores: DataFrame) -> DataFrame:
         routed = (
             scores.withColumnRenamed("node", "src")
-            .join(heavy_salts, "src", "left")
-            .select("src", "y", F.explode(F.coalesce("salts", F.array(F.lit(-1)))).alias("salt"))
+            .join(F.broadcast(heavy_buckets), "src", "left")
+            .select("src", "y", F.explode(
+                F.when(F.col("buckets").isNotNull(), F.sequence(F.lit(0), F.col("buckets") - 1))
+                .otherwise(F.array(F.lit(-1)))).alias("salt"))
         )
         sent = flow.join(routed, ["src", "salt"]).select(
             F.col("dst").alias("node"), (F.col("y") * F.col("share")).alias("inflow"))
@@ -210,6 +217,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
             scores = _iterate_pagerank(node_list, step, tolerance, rounds_per_check, max_rounds)
     finally:
         flow.unpersist()
+        heavy_buckets.unpersist()
         node_list.unpersist()
     return scores
 

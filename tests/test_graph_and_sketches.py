@@ -151,12 +151,17 @@ def test_sketches_within_bounds(spark, request, folder):
 
 def test_pagerank_with_a_hot_source(spark):
     # A made-up star: one source calls 300 numbers, which call a few others, so
-    # the hot source's edges are split from the rest.
+    # the hot source's edges are split from the rest. Two mid-sized sources
+    # (20 and 40 partners) are heavy too but get fewer buckets than there are
+    # partitions.
     pairs = [("hub", f"s{i:03d}") for i in range(300)] + [(f"s{i:03d}", f"s{(i * 7) % 300:03d}")
                                                            for i in range(0, 300, 3)]
-    pairs += [("s001", "hub"), ("s002", "hub"), ("lone", "lone")]
+    pairs += [("mid1", f"s{i:03d}") for i in range(0, 300, 15)]
+    pairs += [("mid2", f"s{i:03d}") for i in range(1, 300, 7)][:40]
+    pairs += [("s001", "hub"), ("s002", "hub"), ("lone", "lone"), ("s005", "mid1")]
     df = spark.createDataFrame([(a, b, 1 + (len(a) + len(b)) % 3) for a, b in pairs],
                                "src string, dst string, calls long")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     got = {r.number: r.pagerank for r in graph.pagerank(graph.graph_nodes(df), graph.graph_edges(df)).collect()}
     expected_pairs = [(a, b) for a, b, w in [(a, b, 1 + (len(a) + len(b)) % 3) for a, b in pairs]
                       for _ in range(w)]
