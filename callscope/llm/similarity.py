@@ -165,35 +165,40 @@ def _shared_tokens(parts: int):
     return shared
 
 
-SET_ROWS = "doc_id long, n_shingles long, set_id long, tokens binary, entries array<long>"
+SET_ROWS = "doc_id long, n_shingles long, set_id long, own_share double, tokens binary, entries array<struct<entry: long, rest: int>>"
 
 
-def _index_entries(tokens: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+def _index_entries(tokens: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The index entries of one set: its prefix's rare tokens and pairs of its frequent ones.
 
     ``tokens`` are those that other sets hold too, in the common order; the
-    set's other tokens come before them and each is a sure miss.
+    set's other tokens come before them and each is a sure miss. With each entry
+    goes the most tokens the set can share with another whose first common entry
+    this is: those from here on, and one of each class before.
     """
     need = int(_allowed_misses(np.array([size]))[0]) + 1 - (size - len(tokens))
     rare = int(np.searchsorted(counts, FREQUENT, "right"))
+    rest = len(tokens) - np.arange(len(tokens))
     if need <= rare:
-        return tokens[:need]
-    entries, frequent = [tokens[:rare]], tokens[rare:]
+        return tokens[:need], rest[:need]
+    entries, rests, frequent = [tokens[:rare]], [rest[:rare]], tokens[rare:]
     need -= rare
     # A similar set may have another size, and so another number of classes: serve them all.
     smallest, largest = -(-PERCENT * size // 100), 100 * size // PERCENT
     for level in range(smallest.bit_length(), largest.bit_length() + 1):
-        classes = mix(frequent) % np.uint64(max(1, (1 << level) // (2 * CLASS_TOKENS)))
+        number = max(1, (1 << level) // (2 * CLASS_TOKENS))
+        classes = mix(frequent) % np.uint64(number)
         first = np.zeros(len(frequent), bool)
         first[np.unique(classes, return_index=True)[1]] = True
         end = int(np.searchsorted(np.cumsum(~first), need)) + 1  # k tokens of a class outlast k - 2 misses
         order = np.argsort(classes[:end], kind="stable")
-        groups = np.split(frequent[:end][order], np.flatnonzero(np.diff(classes[:end][order])) + 1)
-        for group in groups:
+        for group in np.split(order, np.flatnonzero(np.diff(classes[:end][order])) + 1):
             a, b = np.triu_indices(len(group), 1)
-            low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+            a, b = group[a], group[b]
+            low, high = np.minimum(frequent[a], frequent[b]), np.maximum(frequent[a], frequent[b])
             entries.append(mix(low * np.uint64(0x9E3779B97F4A7C15) + high))
-    return np.unique(np.concatenate(entries))
+            rests.append(rest[rare + a] + min(number, int(first.sum())))
+    return np.concatenate(entries), np.concatenate(rests)
 
 
 def _assemble_sets(rows: pa.Table) -> pa.Table:
@@ -209,16 +214,23 @@ def _assemble_sets(rows: pa.Table) -> pa.Table:
     ids, firsts = np.unique(doc_sets, return_index=True)
     begins, ends = np.searchsorted(sets, ids), np.searchsorted(sets, ids, "right")
     own = np.flatnonzero((sizes[firsts] > 1) & (sizes[firsts] - (ends - begins) <= _allowed_misses(sizes[firsts])))
-    found = [(int(ids[i].view(np.int64)), np.sort(tokens[begins[i]:ends[i]]).tobytes(), int(sizes[firsts[i]]),
-              _index_entries(tokens[begins[i]:ends[i]], counts[begins[i]:ends[i]], int(sizes[firsts[i]])).view(np.int64))
-             for i in own]
+    found = []
+    for i in own:
+        mine, size = slice(begins[i], ends[i]), int(sizes[firsts[i]])
+        entries, rests = _index_entries(tokens[mine], counts[mine], size)
+        found.append((int(ids[i].view(np.int64)), np.sort(tokens[mine]).tobytes(), size, entries.view(np.int64), rests))
+    cuts = np.cumsum([0] * (len(docs) + 1) + [len(x[3]) for x in found]).astype(np.int32)
+    joined = lambda k, kind: pa.array(np.concatenate([x[k] for x in found]) if found else [], kind)
+    entries = pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(
+        [joined(3, pa.int64()), joined(4, pa.int64()).cast(pa.int32())], ["entry", "rest"]))
     blank = [None] * len(found)
     return pa.table({
         "doc_id": pa.array([*docs.tolist(), *blank], pa.int64()),
         "n_shingles": pa.array([*sizes.tolist(), *(x[2] for x in found)], pa.int64()),
         "set_id": pa.array([*doc_sets.view(np.int64).tolist(), *(x[0] for x in found)], pa.int64()),
+        "own_share": pa.array([*[None] * len(docs), *(1 - len(x[1]) / 8 / x[2] for x in found)], pa.float64()),
         "tokens": pa.array([*[None] * len(docs), *(x[1] for x in found)], pa.binary()),
-        "entries": pa.array([*[None] * len(docs), *(x[3] for x in found)], pa.list_(pa.int64())),
+        "entries": entries,
     })
 
 
@@ -234,43 +246,45 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_sets(sets: DataFrame, base: str) -> DataFrame:
-    """Components (number, component) of the sets (set_id, n_shingles, tokens, entries) under similarity."""
+    """Components (number, component) of the sets (set_id, n_shingles, own_share, tokens, entries) under similarity."""
     spark = sets.sparkSession
     whole = sets.select("set_id", "n_shingles", "tokens")
-    entries = sets.select(F.explode("entries").alias("entry"), "set_id")
-    shared = entries.groupBy("entry").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1")
-    entries.join(shared, "entry").select("entry", "set_id", "centre").write.parquet(f"{base}/entries-0")
-    lists = spark.read.parquet(f"{base}/entries-0")
-    pairs = lists.where("set_id <> centre").select(F.col("centre").alias("src"), F.col("set_id").alias("dst")).distinct()
-    lists = lists.where("set_id <> centre").select("entry", "set_id")
-    tested, turn = None, 0
+    groups = sets.select(F.col("set_id").alias("number"), F.col("set_id").alias("component"))
+    # The text that others were copied from has the fewest tokens of its own, and links to most of them: it goes first.
+    placed = sets.select(F.inline("entries"), "set_id", F.col("n_shingles").alias("n"), "own_share",
+                         F.col("set_id").alias("component"), F.lit(1).alias("members"))
+    tested, turn = spark.createDataFrame([], "src long, dst long, linked boolean"), 0
     while True:
+        # An entry goes on while it holds several groups, with those texts that can still share enough with another.
+        spans = placed.groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b"),
+                                            F.max("rest").alias("most"), F.min("n").alias("least")).where("a <> b")
+        enough = PERCENT * (F.col("n") + F.greatest("least", F.ceil(PERCENT * F.col("n") / 100)))
+        (placed.join(spans, "entry").where((100 + PERCENT) * F.least("rest", "most") >= enough)
+         .select(*placed.columns).write.parquet(f"{base}/entries-{turn}"))
+        lists = spark.read.parquet(f"{base}/entries-{turn}")
+        if lists.isEmpty():
+            return groups
+        # Ever more texts of an entry, those of small groups first, meet all its texts of other groups.
+        place = F.row_number().over(Window.partitionBy("entry").orderBy("members", "own_share", "set_id"))
+        centres = lists.withColumn("place", place).where(F.col("place") <= 4**turn).select(
+            "entry", *[F.col(c).alias(f"centre_{c}") for c in ("set_id", "component", "n", "rest")])
+        similar_size = (100 + PERCENT) * F.least("rest", "centre_rest") >= PERCENT * (F.col("n") + F.col("centre_n"))
+        pairs = (lists.join(centres, "entry").where((F.col("component") != F.col("centre_component")) & similar_size)
+                 .select(F.least("centre_set_id", "set_id").alias("src"), F.greatest("centre_set_id", "set_id").alias("dst"))
+                 .distinct().join(tested.select("src", "dst"), ["src", "dst"], "left_anti"))
         (pairs.join(whole.select(F.col("set_id").alias("dst"), F.col("tokens").alias("right"), F.col("n_shingles").alias("m")), "dst")
          .join(whole.select(F.col("set_id").alias("src"), F.col("tokens").alias("left"), F.col("n_shingles").alias("n")), "src")
          .select("src", "dst", "left", "right", "n", "m")
          .mapInArrow(_verify, "src long, dst long, linked boolean").write.parquet(f"{base}/pairs-{turn}"))
-        found = spark.read.parquet(f"{base}/pairs-{turn}")
-        tested = found if tested is None else tested.unionByName(found)
-        groups = connected_components(sets.select(F.col("set_id").alias("node")), tested.where("linked").select("src", "dst"))
-        groups.write.parquet(f"{base}/groups-{turn}")
+        tested = tested.unionByName(spark.read.parquet(f"{base}/pairs-{turn}"))
+        connected_components(sets.select(F.col("set_id").alias("node")),
+                             tested.where("linked").select("src", "dst")).write.parquet(f"{base}/groups-{turn}")
         groups = spark.read.parquet(f"{base}/groups-{turn}")
-        # Entries whose texts are in several groups go on: ever more texts, those of small groups first, meet the rest.
-        turn += 1
         sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-        placed = lists.join(groups.join(sizes, "component").withColumnRenamed("number", "set_id"), "set_id")
-        mixed = placed.groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-        placed.join(mixed.select("entry"), "entry", "left_semi").write.parquet(f"{base}/entries-{turn}")
-        lists = spark.read.parquet(f"{base}/entries-{turn}")
-        if lists.isEmpty():
-            return groups
-        place = F.row_number().over(Window.partitionBy("entry").orderBy("members", "set_id"))
-        centres = (lists.withColumn("place", place).where(F.col("place") <= 4**turn)
-                   .select("entry", F.col("set_id").alias("centre"), F.col("component").alias("own")))
-        pairs = (lists.join(centres, "entry").where(F.col("component") != F.col("own"))
-                 .select(F.least("centre", "set_id").alias("src"), F.greatest("centre", "set_id").alias("dst")).distinct()
-                 .join(tested.select("src", "dst"), ["src", "dst"], "left_anti"))
-        lists = (lists.join(centres.select("entry", F.col("centre").alias("set_id")), ["entry", "set_id"], "left_anti")
-                 .select("entry", "set_id"))
+        met = centres.select("entry", F.col("centre_set_id").alias("set_id"))
+        placed = (lists.drop("component", "members").join(met, ["entry", "set_id"], "left_anti")
+                  .join(groups.join(sizes, "component").withColumnRenamed("number", "set_id"), "set_id"))
+        turn += 1
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
