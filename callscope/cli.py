@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="callscope")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("report-job", help="clean, check and save the seven standard reports")
-    job.add_argument("--data-dir", required=True)
+    feed = job.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--data-dir", help="folder with call_records.parquet")
+    feed.add_argument("--csv-dir", help="folder with raw CSV export files")
     job.add_argument("--output-dir", required=True)
     job.add_argument("--threshold-minutes", type=float, default=120)
     charts = sub.add_parser("chart-job", help="build chart tables from saved reports")
@@ -68,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = make_session(app_name=f"callscope-{args.command}")
     if args.command == "report-job":
         result = report_jobs.run_report_job(spark, args.data_dir, args.output_dir,
-                                            args.threshold_minutes)
+                                            args.threshold_minutes, csv_dir=args.csv_dir)
         print(json.dumps({"reports": result.row_counts, "quality_raw": result.quality_raw,
                           "quality_clean": result.quality_clean}))
     elif args.command == "chart-job":

@@ -71,7 +71,8 @@ def clean_calls(raw: DataFrame, observation: Observation | None = None) -> DataF
     stays); ``call_date`` and ``call_hour`` follow it. NULL ``data_usage_kb``
     becomes 0; ``cost`` is not filled. ``call_success`` is 1 only for status
     exactly ``ANSWERED``, and ``effective_duration`` is the duration of
-    answered calls, else 0. Other columns are copied as they are.
+    answered calls, else 0. Other columns are copied as they are. Rows parsed
+    from CSV exports, which have no ``record_id`` or ``received_at``, will do.
 
     With an ``observation``, the raw row count and the number of negative
     durations are recorded as the rows stream past, before they are dropped.
@@ -79,7 +80,8 @@ def clean_calls(raw: DataFrame, observation: Observation | None = None) -> DataF
     if observation is not None:
         raw = raw.observe(observation, *negative_duration_metrics())
     return (
-        raw.select(*CALL_RECORD_COLUMNS)
+        raw.select(*[c for c in CALL_RECORD_COLUMNS if c in raw.columns],
+                   *[c for c in raw.columns if c not in CALL_RECORD_COLUMNS])
         .transform(drop_negative_durations)
         .transform(parse_timestamp)
         .transform(fill_data_usage)

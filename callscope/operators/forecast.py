@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.schema import VALID_CALL_TYPES
-
 HORIZON_HOURS = 7 * 24
 HOUR_US = 3_600_000_000
 WEEK_US = 7 * 24 * HOUR_US
@@ -23,7 +21,7 @@ def hourly_volume_forecast(clean: DataFrame, train_end_us: int | None = None,
     """Forecast (call_type, hour_start, forecast_calls) for the hours from
     ``train_end_us`` (microseconds since the epoch; by default the hour
     after the last call), learning from the calls before it."""
-    timed = clean.where(F.col("timestamp").isNotNull() & F.col("call_type").isin(VALID_CALL_TYPES))
+    timed = clean.where(F.col("timestamp").isNotNull() & F.col("call_type").isNotNull())
     span = timed.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
                      F.max(F.unix_micros("timestamp")).alias("hi")).first()
     if span["lo"] is None:
@@ -37,18 +35,16 @@ def hourly_volume_forecast(clean: DataFrame, train_end_us: int | None = None,
 
     slot = (F.dayofweek("timestamp") * 24 + F.hour("timestamp")).alias("slot")
     profile = train.groupBy("call_type", slot).agg((F.count(F.lit(1)) / weeks).alias("mean_calls"))
-    # One row per valid call type: at most three rows to broadcast.
-    level = F.broadcast(train.groupBy("call_type").agg(
-        (F.count_if(micros >= end - WEEK_US) / (F.count(F.lit(1)) / weeks)).alias("level")))
+    level = train.groupBy("call_type").agg(
+        (F.count_if(micros >= end - WEEK_US) / (F.count(F.lit(1)) / weeks)).alias("level"))
+    hours = F.explode(F.sequence(F.lit(0), F.lit(horizon_hours - 1)))
     grid = (
-        clean.sparkSession.range(horizon_hours)
-        .select(F.timestamp_micros(F.lit(end) + F.col("id") * HOUR_US).alias("hour_start"),
-                F.explode(F.array(*[F.lit(t) for t in VALID_CALL_TYPES])).alias("call_type"))
+        level.select("call_type", "level", hours.alias("hour"))
+        .withColumn("hour_start", F.timestamp_micros(F.lit(end) + F.col("hour") * HOUR_US))
         .withColumn("slot", F.dayofweek("hour_start") * 24 + F.hour("hour_start"))
     )
     return (
-        grid.join(level, "call_type")
-        .join(profile, ["call_type", "slot"], "left")
+        grid.join(profile, ["call_type", "slot"], "left")
         .select("call_type", "hour_start",
                 (F.coalesce(F.col("mean_calls"), F.lit(0.0)) * F.col("level")).alias("forecast_calls"))
     )

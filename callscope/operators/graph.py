@@ -247,6 +247,8 @@ def _iterate_pagerank(node_list: DataFrame, step, tolerance: float, rounds_per_c
             if (check["moved"] or 0.0) <= tolerance * total:
                 break
         previous = scores
+    else:
+        raise RuntimeError("PageRank did not settle")
     return scores.select(F.col("node").alias("number"), (F.col("y") / F.lit(total)).alias("pagerank"))
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions import measures as M
 from callscope.functions.carriers import carrier_key, prefix_of_checked, strip_spaces, ten_digit_number
 from callscope.functions.rating import fixed_tariff_cost
-from callscope.operators.lookup import size_checked_broadcast
 
 
 def rate_calls(records: DataFrame) -> DataFrame:
@@ -30,11 +29,11 @@ def numbering_plan(prefixes: DataFrame) -> DataFrame:
 
 
 def carrier_names(prefixes: DataFrame) -> DataFrame:
-    """Canonical carrier spelling by matching key; at most one per prefix."""
-    return F.broadcast(
-        prefixes.where(F.col("prefix").rlike(r"^[0-9]{3}$"))
-        .select(carrier_key(F.col("carrier")).alias("carrier_key"), "carrier")
-        .dropDuplicates(["carrier_key"])
+    """Canonical carrier spelling by matching key, from prefixes of any length."""
+    return (
+        prefixes.where(F.col("carrier").isNotNull())
+        .groupBy(carrier_key(F.col("carrier")).alias("carrier_key"))
+        .agg(F.min("carrier").alias("carrier"))
     )
 
 
@@ -59,62 +58,34 @@ def carrier_prefix_mismatches(clean: DataFrame, prefixes: DataFrame) -> DataFram
     )
 
 
-def tariff_periods(tariffs: DataFrame) -> DataFrame:
-    """Dated tariff rows as half-open validity periods [valid_from, valid_to)."""
-    order = Window.partitionBy("carrier", "call_type").orderBy("valid_from", "tariff_id")
-    return tariffs.select(
-        "tariff_id", F.col("carrier").alias("tariff_carrier"),
-        F.col("call_type").alias("tariff_call_type"), "rate", "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
+def dated_rates(tariffs: DataFrame) -> DataFrame:
+    """One row per carrier and call type, with its rates in order of validity."""
+    dated = F.struct("valid_from", "tariff_id", "rate")
+    return (
+        tariffs.where(F.col("valid_from").isNotNull())
+        .groupBy(F.col("carrier").alias("tariff_carrier"), F.col("call_type").alias("tariff_call_type"))
+        .agg(F.array_sort(F.collect_list(dated)).alias("rates"))
     )
 
 
-# A tariff table larger than this is joined by shuffle instead of broadcast.
-TARIFF_BROADCAST_ROWS = 100_000
-
-
-def rerate_with_tariffs(clean: DataFrame, prefixes: DataFrame, tariffs: DataFrame,
-                        broadcast_rows: int = TARIFF_BROADCAST_ROWS) -> DataFrame:
+def rerate_with_tariffs(clean: DataFrame, prefixes: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Re-price each clean record by its caller carrier's dated tariff.
 
     The carrier is the numbering-plan carrier matching ``caller_operator``
     (trimmed, case ignored); the rate is that carrier's row for the exact call
     type with the latest ``valid_from`` not after ``call_date``. Units are
     seconds for VOICE, one per SMS and KB for DATA; the price is rounded half
-    up to the cent. Small tariff tables are broadcast (size checked); larger
-    ones are expanded to one row per day of the records' date range and joined
-    on (carrier, call type, date) with a shuffle.
+    up to the cent.
     """
-    named = (
+    in_force = F.filter("rates", lambda r: r["valid_from"] <= F.col("call_date"))
+    matched = (
         clean.withColumn("carrier_key", carrier_key(F.col("caller_operator")))
         .join(carrier_names(prefixes), "carrier_key", "left")
+        .join(dated_rates(tariffs), (F.col("carrier") == F.col("tariff_carrier"))
+              & (F.col("call_type") == F.col("tariff_call_type")), "left")
+        .withColumn("tariff", F.try_element_at(in_force, F.lit(-1)))
+        .withColumns({"tariff_id": F.col("tariff.tariff_id"), "rate": F.col("tariff.rate")})
     )
-    periods, small = size_checked_broadcast(tariff_periods(tariffs), broadcast_rows)
-    if small:
-        matched = named.join(
-            periods,
-            (F.col("carrier") == F.col("tariff_carrier"))
-            & (F.col("call_type") == F.col("tariff_call_type"))
-            & (F.col("valid_from") <= F.col("call_date"))
-            & (F.col("valid_to").isNull() | (F.col("call_date") < F.col("valid_to"))),
-            "left",
-        )
-    else:
-        span = named.agg(F.min("call_date").alias("lo"), F.max("call_date").alias("hi")).first()
-        daily = (
-            periods.withColumn("start", F.greatest("valid_from", F.lit(span["lo"])))
-            .withColumn("end", F.least(F.coalesce(F.date_sub("valid_to", 1), F.lit(span["hi"])),
-                                       F.lit(span["hi"])))
-            .where(F.col("start") <= F.col("end"))
-            .withColumn("tariff_date", F.explode(F.sequence("start", "end")))
-        )
-        matched = named.join(
-            daily,
-            (F.col("carrier") == F.col("tariff_carrier"))
-            & (F.col("call_type") == F.col("tariff_call_type"))
-            & (F.col("call_date") == F.col("tariff_date")),
-            "left",
-        )
     units = (
         F.when(F.col("call_type") == "VOICE", F.col("duration"))
         .when(F.col("call_type") == "SMS", F.lit(1))

@@ -22,6 +22,7 @@ from callscope.operators.clean import clean_calls
 from callscope.schema import CALL_RECORD_COLUMNS, CLEAN_COLUMNS, REPORT_SCHEMAS, USER_ACTIVITY_SCHEMA
 from callscope.session import new_work_dir, use_utc
 from callscope.sources import tables
+from callscope.sources.csv_lines import ingest_export_files
 from callscope.sources.reports import read_report, write_report
 from callscope.sources.sinks import read_parquet, write_parquet
 
@@ -66,17 +67,21 @@ def _write_counted(df: DataFrame, path: str, name: str) -> int:
     return int(seen.get["rows"])
 
 
-def run_report_job(spark: SparkSession, data_dir: str, output_dir: str,
-                   threshold_minutes: float = 120, work_dir: str | None = None) -> ReportJobResult:
-    """Clean and check the feed under ``data_dir`` and save the seven reports
-    as ``<output_dir>/<report>.csv`` folders; a rerun replaces them."""
+def run_report_job(spark: SparkSession, data_dir: str | None, output_dir: str,
+                   threshold_minutes: float = 120, work_dir: str | None = None,
+                   csv_dir: str | None = None) -> ReportJobResult:
+    """Clean and check the feed under ``data_dir``, or the raw CSV export files
+    under ``csv_dir``, and save the seven reports as
+    ``<output_dir>/<report>.csv`` folders; a rerun replaces them."""
     use_utc(spark)
     work = work_dir or new_work_dir(spark, "report_job")
     raw_quality = Observation("quality_report_raw")
     clean_quality = Observation("quality_report_clean")
-    raw = tables.call_records(spark, data_dir).observe(
-        raw_quality, *_quality_metrics(CALL_RECORD_COLUMNS, negative=True))
-    clean = clean_calls(raw).observe(clean_quality, *_quality_metrics(CLEAN_COLUMNS, negative=False))
+    records = ingest_export_files(spark, csv_dir) if csv_dir else tables.call_records(spark, data_dir)
+    present = lambda columns, df: [c for c in columns if c in df.columns]
+    raw = records.observe(raw_quality, *_quality_metrics(present(CALL_RECORD_COLUMNS, records), negative=True))
+    clean = clean_calls(raw)
+    clean = clean.observe(clean_quality, *_quality_metrics(present(CLEAN_COLUMNS, clean), negative=False))
     clean_path = write_parquet(clean, f"{work}/clean_calls")
     result = ReportJobResult(output_dir, {}, dict(raw_quality.get), dict(clean_quality.get))
 

@@ -10,7 +10,7 @@ A line is one of:
 
 - ``blank``: empty once a trailing carriage return is removed;
 - ``header``: the column header, with or without a byte-order mark;
-- ``malformed``: not exactly ten fields, a ``duration`` or ``data_usage_kb``
+- ``malformed``: not exactly ten fields, or a quote left open, a ``duration`` or ``data_usage_kb``
   that is not a plain 32-bit integer, or a ``cost`` that is not a decimal
   number (empty fields are fine and become NULL);
 - ``record``: anything else, typed into the ten-column raw schema. Text is
@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 
 from callscope.schema import CSV_HEADER, RAW_COLUMNS, RAW_FIELDS
 
-_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
-# RFC 4180 quoting; every field is read as text and typed afterwards.
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# RFC 4180 quoting; every field is read as text and typed afterwards. The parser
+# copies a line that isn't exactly one record of ten fields to its own column.
+_BROKEN = "broken_line"
+_TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in [*RAW_COLUMNS, _BROKEN])
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                "columnNameOfCorruptRecord": _BROKEN}
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -35,12 +38,6 @@ def _strip_line_ending(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _field_count(text: Column) -> Column:
-    """Fields in a CSV line: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(text, r'"([^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-
-
 def _empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
@@ -71,7 +68,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no",
         F.inline(F.array(F.struct(
             text.alias("text"),
-            _field_count(text).alias("fields"),
             parsed.alias("csv"),
         ))),
     )
@@ -83,7 +79,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("text") == "", "blank")
         .when(F.regexp_replace(F.col("text"), r"^\uFEFF", "") == CSV_HEADER, "header")
-        .when((F.col("fields") != len(RAW_COLUMNS)) | bad_duration | bad_usage | bad_cost,
+        .when(F.col(f"csv.{_BROKEN}").isNotNull() | bad_duration | bad_usage | bad_cost,
               "malformed")
         .otherwise("record")
     )

@@ -3,8 +3,8 @@
 Writing keeps text exactly (no trimming of leading or trailing spaces), writes
 NULL as an empty field and empty text as ``""`` so the two stay distinct, and
 replaces any earlier folder completely. Reading uses an explicit schema over
-every part file and fails on a row that does not fit instead of turning it
-into NULLs.
+every part file and fails on a row or a header that does not fit instead of
+turning it into NULLs, whichever columns are used afterwards.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ _WRITE_OPTIONS = {
 # reader hands unquoted empty fields over as its null marker, so the marker is
 # set to a character that never occurs in reports.
 _READ_OPTIONS = {"header": "true", "mode": "FAILFAST", "quote": '"', "escape": '"',
-                 "nullValue": "\u0000", "emptyValue": ""}
+                 "nullValue": "\u0000", "emptyValue": "",
+                 # All columns are parsed and the header checked; text may hold line breaks.
+                 "columnPruning": "false", "enforceSchema": "false", "multiLine": "true"}
 
 
 def write_report(df: DataFrame, path: str) -> None:

@@ -85,14 +85,14 @@ def start_running_report(spark: SparkSession, report: str, landing_dir: str, tab
     """Keep a grouped report current: the aggregation state lives in the
     state store, and each batch upserts the groups it changed."""
     use_utc(spark)
-    build, _, _ = RUNNING_REPORTS[report]
+    build, keys, _ = RUNNING_REPORTS[report]
     stream = build(clean_calls(sources.record_stream(spark, landing_dir)))
-    return sinks.per_epoch_batches(stream, table_dir, checkpoint_dir, lambda batch, _: batch)
+    return sinks.upsert_batches(stream, table_dir, checkpoint_dir, keys)
 
 
 def read_running_report(spark: SparkSession, report: str, table_dir: str) -> DataFrame:
-    _, keys, schema = RUNNING_REPORTS[report]
-    return sinks.latest_by_key(spark, table_dir, keys, schema)
+    _, _, schema = RUNNING_REPORTS[report]
+    return read_epoch_table(spark, table_dir, schema)
 
 
 def start_high_usage_alerts(spark: SparkSession, landing_dir: str, table_dir: str,

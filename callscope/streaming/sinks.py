@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callscope.session import checkpoint_base
+
 EPOCH = "epoch_id"
 
 
@@ -81,20 +85,34 @@ def already_written(written: DataFrame, batch: DataFrame, key: str) -> DataFrame
     )
 
 
-def latest_by_key(spark: SparkSession, table_dir: str, keys: list[str], schema) -> DataFrame:
-    """Current state of an upserted table: for each key, the row written by
-    the latest batch. The arg-max aggregates with a map-side phase."""
-    if not table_exists(spark, table_dir):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(table_dir)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("row"))
-    return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]).select(
-        *schema.fieldNames())
+BUCKET, BUCKETS = "key_bucket", 32
 
 
-def compact(spark: SparkSession, table_dir: str, keys: list[str], schema, target_dir: str) -> str:
-    """Write the current state of an upserted table as one new table."""
-    latest_by_key(spark, table_dir, keys, schema).write.mode("overwrite").parquet(target_dir)
-    return target_dir
+def upsert_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str]) -> StreamingQuery:
+    """Keep a table with one row per key: each micro-batch replaces the rows of
+    the keys it brings. The table is partitioned by a hash of the key, and only
+    the partitions that a batch touches are rewritten. A batch replayed after a
+    failure brings the same rows again, which changes nothing."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_base(spark)
+        changed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")).checkpoint()
+        touched = [row[0] for row in changed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = changed
+        if table_exists(spark, table_dir):
+            stored = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched))
+            brought = changed.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
+            # Read in full before its partitions are replaced.
+            current = stored.join(brought, same, "left_anti").unionByName(changed).checkpoint()
+        (current.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(table_dir))
 
+    return (
+        stream.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )

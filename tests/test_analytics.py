@@ -83,7 +83,9 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, sf001):
     cut = end - forecast.WEEK_US
     predicted = {(r.call_type, r.hour_start): r.forecast_calls
                  for r in forecast.hourly_volume_forecast(clean, train_end_us=cut).collect()}
-    assert len(predicted) == 3 * forecast.HORIZON_HOURS
+    types = {r[0] for r in clean.where(F.unix_micros("timestamp") < cut).select("call_type").distinct().collect()} - {None}
+    assert {"VOICE", "SMS", "DATA"} < types
+    assert len(predicted) == len(types) * forecast.HORIZON_HOURS
     actual = defaultdict(int)
     for r in (clean.where(F.unix_micros("timestamp") >= cut)
               .where(F.col("call_type").isin("VOICE", "SMS", "DATA"))

@@ -106,3 +106,14 @@ def test_malformed_line_report_adds_up(spark, sf001):
     assert report.where(
         F.col("total_lines") != F.col("header_lines") + F.col("blank_lines")
         + F.col("malformed_lines") + F.col("parsed_rows")).count() == 0
+
+
+def test_broken_quotes_and_long_fields(spark):
+    """Made-up lines: only an open quote or a wrong number of fields is malformed."""
+    tail = ",2,3,4,5,6,7,8,9,10"
+    lines = {'"open' + tail: "malformed", '1,"open' + tail[2:]: "malformed", 'a "b" c' + tail: "record",
+             '"a,b"' + tail: "record", '"' + "x" * 100_000 + '"' + tail: "record", "1,2,3": "malformed",
+             "1" + tail + ",11": "malformed", '"q""uote"' + tail: "record"}
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    found = {r.line_no: r.kind for r in csv_lines.classify_lines(rows).select("line_no", "kind").collect()}
+    assert [found[i] for i in range(len(lines))] == list(lines.values())

@@ -6,10 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from callscope.plans import queries as Q
 from callscope.plans import report_jobs as J
-from callscope.schema import REPORT_SCHEMAS, USER_ACTIVITY_SCHEMA
+from callscope.schema import CSV_HEADER, REPORT_SCHEMAS, USER_ACTIVITY_SCHEMA
 from callscope.sources.reports import read_report, write_report
 from tests.compare import normalise
 
@@ -118,3 +119,27 @@ def test_notebook_session(spark, sf001):
     total = sum(r["count"] for r in spark.sql("SELECT * FROM processed_cdr_data")
                 .groupBy("call_type").count().collect())
     assert total == Q.clean_calls(spark, sf001).count()
+
+
+def test_reports_from_csv_exports(spark, tmp_path):
+    """Made-up export file: two calls of one caller, one broken line."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([
+        CSV_HEADER, "6120000001,6130000002,2026-03-02 10:00:00,VOICE,60,ANSWERED,Aster,Aster,0,0.60",
+        "6120000001,6130000002,2026-03-02 11:00:00,SMS,1,FAILED,Aster,Aster,,0.50", "broken"]) + "\n")
+    result = J.run_report_job(spark, None, str(tmp_path / "out"), csv_dir=str(tmp_path / "in"))
+    assert set(result.row_counts) == set(J.REPORT_NAMES) and result.quality_raw["total_records"] == 2
+    activity = read_report(spark, str(tmp_path / "out" / "user_activity.csv"), USER_ACTIVITY_SCHEMA).collect()
+    assert [(r.caller_number, r.total_calls, r.total_duration_seconds) for r in activity] == [("6120000001", 2, 60)]
+
+
+def test_reading_reports_is_strict(spark, tmp_path):
+    """Made-up reports: a short row and swapped columns fail, text with a line break comes back."""
+    kind = StructType.fromDDL("name string, calls int, cost int")
+    good = [("a\nb", 1, 2), (None, 3, 4), ("", 5, 6)]
+    write_report(spark.createDataFrame(good, kind), str(tmp_path / "good"))
+    assert sorted(map(str, map(tuple, read_report(spark, str(tmp_path / "good"), kind).collect()))) == sorted(map(str, good))
+    for name, text in (("short", "name,calls,cost\nx,1\n"), ("swapped", "name,cost,calls\nx,1,2\n")):
+        (tmp_path / f"{name}.csv").write_text(text)
+        with pytest.raises(Exception):
+            read_report(spark, str(tmp_path / f"{name}.csv"), kind).select("calls").collect()
