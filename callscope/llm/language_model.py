@@ -32,7 +32,7 @@ CONTEXT_SHARE, FREQUENT_SHARE = 1e-3, 1e-4
 START, OTHER = 0, 1  # contexts before those of frequent words
 END_TOKEN = np.uint64(0x2545F4914F6C >> 1)
 TOKEN_SHIFT = np.uint64(16)  # words are known by 48 bits of their hash
-BATCH_TOKENS, BATCH_TEXTS = 2_000_000, 50_000
+BATCH_TOKENS, BATCH_TEXTS = 700_000, 50_000
 SWEEPS = 4
 
 

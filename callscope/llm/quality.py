@@ -194,9 +194,8 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: d
     """Add a struct column ``quality`` with the figures of each text and the verdict ``kept``.
 
     ``base_failed`` marks texts under 20 words or with over 30% of their words
-    in repeated 8-word runs. Null texts count as empty and fail. Other columns
-    pass through unchanged, also one called ``quality``'s fields; every input
-    row gives one output row.
+    in repeated 8-word runs. Null texts count as empty and fail. An input column
+    ``quality`` is replaced, others pass through; every row gives one row.
     """
     references = language_references(documents, limits) if references is None else references
 
@@ -210,7 +209,7 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: d
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(arrays, FIGURES + DISTANCES)],
                                              ["row", "quality"])
 
-    kept = documents.columns
+    kept = [c for c in documents.columns if c != "quality"]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
                             F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     kind = ", ".join([f"{k}: bigint" for k in FIGURES] + [f"{k}: double" for k in DISTANCES])
