@@ -296,6 +296,7 @@ def _round(state: DataFrame, frequent: Seating, totals: Totals, seed: int) -> To
 
 
 SUMS = "part texts known base score"
+SUM_KINDS = {"known": np.uint32, "base": np.float64, "score": np.float32}
 
 
 def score_texts(documents: DataFrame, held_out: Column, rounds: int = 2, seed: int = 1) -> DataFrame:
@@ -334,15 +335,16 @@ def score_texts(documents: DataFrame, held_out: Column, rounds: int = 2, seed: i
                 seating, seen, owners, keys = _read_state(row)
                 _, chance = seating.average(totals, np.random.default_rng(seed + row["part"]))
                 count = np.bincount(seating.word, seating.count, seating.words)[seating.word]
-                sums = [np.bincount(owners, np.repeat(x, seen), len(keys)) for x in (count > 0, smooth(count), np.log10(chance))]
+                sums = [np.bincount(owners, np.repeat(x, seen), len(keys)).astype(kind) for x, kind in zip(
+                    (count > 0, smooth(count), np.log10(chance)), SUM_KINDS.values(), strict=True)]
                 to = keys % np.uint64(parts)
                 yield _binary_rows([(k, keys[own].tobytes(), *(x[own].tobytes() for x in sums))
                                     for k in range(parts) if (own := to == k).any()], SUMS)
 
     def add_sums(table: pa.Table) -> pa.Table:
         keys, place = np.unique(_join(table, "texts", np.uint64), return_inverse=True)
-        return pa.table({"key": keys.view(np.int64), **{x: np.bincount(place, _join(table, x, float), len(keys))
-                                                        for x in ("known", "base", "score")}})
+        return pa.table({"key": keys.view(np.int64), **{
+            x: np.bincount(place, _join(table, x, kind), len(keys)).astype(float) for x, kind in SUM_KINDS.items()}})
 
     rare = state.mapInArrow(score_words, _schema(SUMS)).groupBy("part").applyInArrow(
         add_sums, "key long, known double, base double, score double")
