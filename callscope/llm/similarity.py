@@ -259,8 +259,12 @@ def _link_sets(sets: DataFrame, base: str) -> DataFrame:
         spans = placed.groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b"),
                                             F.max("rest").alias("most"), F.min("n").alias("least")).where("a <> b")
         enough = PERCENT * (F.col("n") + F.greatest("least", F.ceil(PERCENT * F.col("n") / 100)))
-        (placed.join(spans, "entry").where((100 + PERCENT) * F.least("rest", "most") >= enough)
-         .select(*placed.columns).write.parquet(f"{base}/entries-{turn}"))
+        able = placed.join(spans, "entry").where((100 + PERCENT) * F.least("rest", "most") >= enough).select(*placed.columns)
+        # Entries of the same texts, as a shared passage has many, propose the same pairs: they become one.
+        texts = able.groupBy("entry").agg(F.xxhash64(F.count("*"), F.bit_xor("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("texts"))
+        once = [c for c in placed.columns if c not in ("entry", "rest", "set_id")]
+        (able.join(texts, "entry").groupBy(F.col("texts").alias("entry"), "set_id")
+         .agg(F.max("rest").alias("rest"), *[F.first(c).alias(c) for c in once]).write.parquet(f"{base}/entries-{turn}"))
         lists = spark.read.parquet(f"{base}/entries-{turn}")
         if lists.isEmpty():
             return groups
