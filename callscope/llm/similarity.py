@@ -9,8 +9,9 @@ their whole sets decide.
 
 The work is kept near the size of the input: equal sets are one text; a set with
 too few tokens that occur elsewhere can't be similar to any and leaves early;
-and since a group is wanted, not all its pairs, each index entry first links its
-texts to one of them, and goes on only while it joins texts of different groups.
+and since a group is wanted, not all its pairs, each index entry compares its
+texts with one of them, its centre. Texts of a centre that are still in different
+groups then meet by prefixes of their differences from it, which are few.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from callscope.llm.text import mix, shingles
 from callscope.operators.graph import connected_components
@@ -234,61 +234,95 @@ def _assemble_sets(rows: pa.Table) -> pa.Table:
     })
 
 
+def _differences(text: np.ndarray, size: int, centre: np.ndarray, centre_size: int) -> tuple[bool, int, np.ndarray, np.ndarray]:
+    """Compare a text with a centre: linked or not, the number of tokens in one of them only, and its index prefix.
+
+    The order of these differing tokens is the same for all texts of a centre:
+    tokens that no other text holds, tokens added to the centre's, tokens of
+    the centre that are missing, last those that only the centre holds (one
+    index token stands for them). With each goes the number from it to the end.
+    """
+    missing = np.setdiff1d(centre, text, assume_unique=True)
+    added = np.setdiff1d(text, centre, assume_unique=True)
+    both = len(text) - len(added)
+    differing, alone = size + centre_size - 2 * both, centre_size - len(centre)
+    linked = 100 * both >= PERCENT * (size + centre_size - both)
+    tokens = np.concatenate((added, missing, np.zeros(int(alone > 0), np.uint64)))
+    left = alone + len(added) + len(missing) - np.arange(len(tokens))
+    # A linked text's partner isn't linked, so they share a fixed part of its differences; others may share fewer.
+    keep = (100 + PERCENT) * left > PERCENT * differing if linked else PERCENT * (differing - left) <= (100 - PERCENT) * size
+    return linked, differing, tokens[keep], left[keep]
+
+
+COMPARED = "centre long, text long, linked boolean, n long, differing long, prefix array<struct<token: long, left: long>>"
+
+
+def _compare_with_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = [batch.column(k).to_pylist() for k in ("tokens", "n", "centre_tokens", "centre_n")]
+        found = [_differences(np.frombuffer(text, np.uint64), n, np.frombuffer(centre, np.uint64), m)
+                 for text, n, centre, m in zip(*columns, strict=True)]
+        if found:
+            linked, differing, tokens, left = zip(*found, strict=True)
+            cuts = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+            prefix = pa.StructArray.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(left), pa.int64())],
+                                                ["token", "left"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("centre"), batch.column("text"), pa.array(map(bool, linked), pa.bool_()), batch.column("n"),
+                 pa.array(differing, pa.int64()), pa.ListArray.from_arrays(pa.array(cuts), prefix)],
+                ["centre", "text", "linked", "n", "differing", "prefix"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide each pair by its whole sets. Tokens without a partner only count in the sizes."""
+    """Keep the pairs that are similar by their whole sets. Tokens without a partner only count in the sizes."""
     for batch in batches:
         linked = []
-        for left, right, n, m in zip(*(batch.column(k).to_pylist() for k in ("left", "right", "n", "m")), strict=True):
-            both = len(np.intersect1d(np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64), assume_unique=True))
+        for text, n, centre, m in zip(*(batch.column(k).to_pylist() for k in ("tokens", "n", "centre_tokens", "centre_n")), strict=True):
+            both = len(np.intersect1d(np.frombuffer(text, np.uint64), np.frombuffer(centre, np.uint64), assume_unique=True))
             linked.append(100 * both >= PERCENT * (n + m - both))
-        yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst"), pa.array(linked, pa.bool_())],
-                                         ["src", "dst", "linked"])
+        yield batch.select(["centre", "text"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _link_sets(sets: DataFrame, base: str) -> DataFrame:
     """Components (number, component) of the sets (set_id, n_shingles, own_share, tokens, entries) under similarity."""
     spark = sets.sparkSession
-    whole = sets.select("set_id", "n_shingles", "tokens")
-    groups = sets.select(F.col("set_id").alias("number"), F.col("set_id").alias("component"))
-    # The text that others were copied from has the fewest tokens of its own, and links to most of them: it goes first.
-    placed = sets.select(F.inline("entries"), "set_id", F.col("n_shingles").alias("n"), "own_share",
-                         F.col("set_id").alias("component"), F.lit(1).alias("members"))
-    tested, turn = spark.createDataFrame([], "src long, dst long, linked boolean"), 0
-    while True:
-        # An entry goes on while it holds several groups, with those texts that can still share enough with another.
-        spans = placed.groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b"),
-                                            F.max("rest").alias("most"), F.min("n").alias("least")).where("a <> b")
-        enough = PERCENT * (F.col("n") + F.greatest("least", F.ceil(PERCENT * F.col("n") / 100)))
-        able = placed.join(spans, "entry").where((100 + PERCENT) * F.least("rest", "most") >= enough).select(*placed.columns)
-        # Entries of the same texts, as a shared passage has many, propose the same pairs: they become one.
-        texts = able.groupBy("entry").agg(F.xxhash64(F.count("*"), F.bit_xor("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("texts"))
-        once = [c for c in placed.columns if c not in ("entry", "rest", "set_id")]
-        (able.join(texts, "entry").groupBy(F.col("texts").alias("entry"), "set_id")
-         .agg(F.max("rest").alias("rest"), *[F.first(c).alias(c) for c in once]).write.parquet(f"{base}/entries-{turn}"))
-        lists = spark.read.parquet(f"{base}/entries-{turn}")
-        if lists.isEmpty():
-            return groups
-        # Ever more texts of an entry, those of small groups first, meet all its texts of other groups.
-        place = F.row_number().over(Window.partitionBy("entry").orderBy("members", "own_share", "set_id"))
-        centres = lists.withColumn("place", place).where(F.col("place") <= 4**turn).select(
-            "entry", *[F.col(c).alias(f"centre_{c}") for c in ("set_id", "component", "n", "rest")])
-        similar_size = (100 + PERCENT) * F.least("rest", "centre_rest") >= PERCENT * (F.col("n") + F.col("centre_n"))
-        pairs = (lists.join(centres, "entry").where((F.col("component") != F.col("centre_component")) & similar_size)
-                 .select(F.least("centre_set_id", "set_id").alias("src"), F.greatest("centre_set_id", "set_id").alias("dst"))
-                 .distinct().join(tested.select("src", "dst"), ["src", "dst"], "left_anti"))
-        (pairs.join(whole.select(F.col("set_id").alias("dst"), F.col("tokens").alias("right"), F.col("n_shingles").alias("m")), "dst")
-         .join(whole.select(F.col("set_id").alias("src"), F.col("tokens").alias("left"), F.col("n_shingles").alias("n")), "src")
-         .select("src", "dst", "left", "right", "n", "m")
-         .mapInArrow(_verify, "src long, dst long, linked boolean").write.parquet(f"{base}/pairs-{turn}"))
-        tested = tested.unionByName(spark.read.parquet(f"{base}/pairs-{turn}"))
-        connected_components(sets.select(F.col("set_id").alias("node")),
-                             tested.where("linked").select("src", "dst")).write.parquet(f"{base}/groups-{turn}")
-        groups = spark.read.parquet(f"{base}/groups-{turn}")
-        sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-        met = centres.select("entry", F.col("centre_set_id").alias("set_id"))
-        placed = (lists.drop("component", "members").join(met, ["entry", "set_id"], "left_anti")
-                  .join(groups.join(sizes, "component").withColumnRenamed("number", "set_id"), "set_id"))
-        turn += 1
+    nodes = sets.select(F.col("set_id").alias("node"))
+    texts = sets.select(F.col("set_id").alias("text"), "tokens", F.col("n_shingles").alias("n"))
+    centres = texts.toDF("centre", "centre_tokens", "centre_n")
+
+    # Entries of several texts, with those that can share enough with another of them.
+    placed = sets.select(F.inline("entries"), "set_id", F.col("n_shingles").alias("n"), "own_share")
+    spans = placed.groupBy("entry").agg(F.count("*").alias("texts"), F.max("rest").alias("most"), F.min("n").alias("least")).where("texts > 1")
+    enough = PERCENT * (F.col("n") + F.greatest("least", F.ceil(PERCENT * F.col("n") / 100)))
+    able = placed.join(spans, "entry").where((100 + PERCENT) * F.least("rest", "most") >= enough).select("entry", "set_id", "own_share")
+    able.write.parquet(f"{base}/entries")
+    able = spark.read.parquet(f"{base}/entries")
+
+    # The text that others were copied from has the fewest tokens of its own, and links to most of them: it is the centre.
+    centre = able.groupBy("entry").agg(F.min(F.struct("own_share", "set_id")).alias("first"))
+    met = (able.join(centre, "entry").select(F.col("first.set_id").alias("centre"), F.col("set_id").alias("text"))
+           .where("centre <> text").distinct())
+    (met.join(texts, "text").join(centres, "centre").mapInArrow(_compare_with_centres, COMPARED)
+     .write.parquet(f"{base}/compared"))
+    compared = spark.read.parquet(f"{base}/compared")
+    links = compared.where("linked").select(F.col("centre").alias("src"), F.col("text").alias("dst"))
+    connected_components(nodes, links).write.parquet(f"{base}/groups")
+    groups = spark.read.parquet(f"{base}/groups")
+
+    # Two texts of one centre differ by what only one of them differs in from it. Similar ones of different groups
+    # must share so many of these differences that they meet in the prefixes.
+    grouped = compared.join(groups, F.col("text") == F.col("number")).drop("number", "linked")
+    split = grouped.groupBy("centre").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("centre")
+    index = grouped.join(split, "centre").select("centre", "text", "n", "differing", "component", F.inline("prefix"))
+    other = index.select("centre", "token", *[F.col(c).alias(f"other_{c}") for c in ("text", "n", "differing", "component", "left")])
+    apart = F.col("differing") + F.col("other_differing") - 2 * F.least("left", "other_left")
+    pairs = (index.join(other, ["centre", "token"])
+             .where((F.col("text") < F.col("other_text")) & (F.col("component") != F.col("other_component"))
+                    & ((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n") + F.col("other_n"))))
+             .select("text", F.col("other_text").alias("centre")).distinct())
+    (pairs.join(texts, "text").join(centres, "centre").mapInArrow(_verify, "centre long, text long").write.parquet(f"{base}/pairs"))
+    found = spark.read.parquet(f"{base}/pairs").select(F.col("centre").alias("src"), F.col("text").alias("dst"))
+    return groups if found.isEmpty() else connected_components(nodes, links.unionByName(found))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:

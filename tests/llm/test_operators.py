@@ -244,6 +244,39 @@ def test_index_entries_meet():
         assert max(min(entries[0][e], entries[1][e]) for e in shared) >= both
 
 
+def test_large_group_around_the_limit(spark):
+    """Made-up edits of one text: most are similar to it, fewer to each other, some only to another edit."""
+    rng = random.Random(8)
+    base, texts = [f"w{k}" for k in range(90)], {}
+    for i in range(240):
+        source = texts[rng.randrange(i)].split() if i > 40 and rng.random() < 0.3 else base
+        texts[i] = " ".join(f"x{rng.randrange(60)}" if rng.random() < 0.03 else w for w in source)
+    found = similarity.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == similar_by_brute_force(texts)
+
+
+def test_differences_from_a_centre_meet():
+    """Similar sets that aren't both linked to a centre share a difference from it, early enough in both prefixes."""
+    rng, met = np.random.default_rng(6), 0
+    for _ in range(4000):
+        centre = np.arange(int(rng.integers(5, 60)), dtype=np.uint64) + np.uint64(1000)
+        edit = lambda s: np.unique(np.concatenate((s[rng.random(len(s)) > rng.random() * 0.3], rng.integers(1, 12, int(rng.integers(0, 9))).astype(np.uint64))))
+        x = edit(centre)
+        y = edit(x)
+        sets = [centre, x, y]
+        shared = [np.array([t for t in s if sum(t in o for o in sets) > 1], np.uint64) for s in sets]
+        both = len(np.intersect1d(x, y))
+        (x_linked, x_apart, *x_prefix), (y_linked, y_apart, *y_prefix) = (
+            similarity._differences(shared[k], len(sets[k]), shared[0], len(centre)) for k in (1, 2))
+        if not len(x) or not len(y) or (x_linked and y_linked) or 100 * both < 75 * (len(x) + len(y) - both) or not x_apart or not y_apart:
+            continue
+        one, other = (dict(zip(*(v.tolist() for v in p), strict=True)) for p in (x_prefix, y_prefix))
+        most = max(min(one[t], other[t]) for t in one.keys() & other.keys())
+        assert 175 * (x_apart + y_apart - 2 * most) <= 25 * (len(x) + len(y))
+        met += 1
+    assert met > 100
+
+
 def without_repeated_lines(texts):
     holders = collections.defaultdict(set)
     key = lambda line: line.strip(SPACE).translate(LOWER)
