@@ -77,3 +77,13 @@ def test_clean_calls_counts_negative_durations(spark, odd_dir):
     assert seen.get["raw_records"] == expected[0][0]
     assert seen.get["negative_durations"] == expected[0][1]
     assert kept == expected[0][2]
+
+
+def test_valid_and_quarantined_rows_add_up(spark, odd_dir, tmp_path):
+    quarantined = M.validate_and_quarantine(spark, odd_dir, str(tmp_path))
+    valid = spark.read.parquet(f"{tmp_path}/valid")
+    assert quarantined.count() > 0 and valid.count() > 0
+    assert valid.count() + quarantined.count() == spark.read.parquet(f"{odd_dir}/call_records.parquet").count()
+    assert valid.exceptAll(Q.clean_calls(spark, odd_dir).select(*valid.columns)).isEmpty()
+    assert valid.where("caller_number is null or duration is null or duration < 0 "
+                       "or call_type not in ('VOICE', 'SMS', 'DATA')").isEmpty()
