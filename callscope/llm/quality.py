@@ -206,17 +206,18 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: d
                      for first, end, data, offsets in text_blocks(batch.column("text"))]
             arrays = [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.int64()) for k in FIGURES]
             arrays += [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.float64()) for k in DISTANCES]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(arrays, FIGURES + DISTANCES)],
-                                             ["row", "quality"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("text"), pa.StructArray.from_arrays(arrays, FIGURES + DISTANCES)],
+                ["row", "text", "quality"])
 
     kept = [c for c in documents.columns if c != "quality"]
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"]).alias("row"),
                             F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     kind = ", ".join([f"{k}: bigint" for k in FIGURES] + [f"{k}: double" for k in DISTANCES])
-    scored = rows.mapInArrow(figures, f"row {rows.schema['row'].dataType.simpleString()}, quality struct<{kind}>")
+    scored = rows.mapInArrow(figures, f"row {rows.schema['row'].dataType.simpleString()}, text string, quality struct<{kind}>")
     q = lambda name: F.col(f"quality.{name}")
     failed = (q("n_words") < 20) | (100 * q("n_repeat_words") > 30 * q("n_words"))
     odd = ((q("n_bytes") >= limits.min_chars) & (q("class_distance") > limits.class_distance)
            | (q("n_words") >= limits.min_words) & (q("word_distance") > limits.word_distance))
-    return scored.select("row.*", F.struct("quality.*", failed.alias("base_failed"),
-                                           (~failed & ~odd).alias("kept")).alias("quality"))
+    return scored.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in kept],
+                         F.struct("quality.*", failed.alias("base_failed"), (~failed & ~odd).alias("kept")).alias("quality"))

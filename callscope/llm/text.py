@@ -1,7 +1,7 @@
 """Vectorised text helpers for Arrow batches: words, lines and 64-bit hashes.
 
 A word is a run of characters other than ASCII white space (space and U+0009 to
-U+000D). Texts are handled as UTF-8 bytes in blocks of a few megabytes, so that
+U+000D). Texts are handled as UTF-8 bytes in blocks of a few hundred kilobytes, so that
 a task's memory follows the longest text and not the batch.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 256 << 10
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,7 +47,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
+    sums[1:] = _BYTE_VALUES[data]
+    sums[1:] *= powers[:len(data)]
+    np.cumsum(sums, out=sums)
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
