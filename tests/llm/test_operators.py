@@ -97,6 +97,15 @@ def test_language_model_scores(documents, texts, nothing):
     assert language_model.score_texts(nothing, F.lit(False)).count() == 0
 
 
+def test_rare_words_are_contexts(spark):
+    """Made-up texts of fixed word pairs, each too rare to stand out: the first word tells the second."""
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(2000), k=100))) for i in range(220)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 11 == 0)
+    held_out = scored.where("held_out").collect()
+    assert len(held_out) == 20 and all(r.score > 0.75 * r.base_score for r in held_out)
+
+
 def test_seating_probabilities_add_up():
     """Over the whole vocabulary and one unseen word, each restaurant's probabilities sum to one."""
     rng = np.random.default_rng(0)
