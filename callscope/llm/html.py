@@ -2,9 +2,10 @@
 
 A page's markup is stripped into lines, one a block element. The text lengths of
 a few neighbouring lines are summed in a sliding window; the main text begins
-where these sums surge and ends where they dive. The article or main element
-around the densest lines, if the page has one, bounds the search, so that short
-paragraphs at either end stay and long texts outside it don't join.
+where these sums surge and ends where they dive. Article and main elements only
+refine the ends: a run of lines that begins or ends in one takes all of it, so
+that short paragraphs at either end stay, and runs in neighbouring ones join. A
+run mostly inside such elements ends with them, any other before them.
 """
 
 from __future__ import annotations
@@ -105,6 +106,13 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     return lines
 
 
+def _to_edge(lines: list[tuple[str, int]], at: int, step: int) -> int:
+    """The last line in that direction of the article element around a line; the line itself if there is none."""
+    while lines[at][1] and 0 <= at + step < len(lines) and lines[at + step][1] == lines[at][1]:
+        at += step
+    return at
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks joined by one space. Empty for null, empty or text-free pages."""
     lines = text_lines(html or "")
@@ -115,18 +123,25 @@ def main_text(html: str | None) -> str:
     for n in lengths:
         sums.append(sums[-1] + n)
     blocks = [sums[min(len(lines), i + WINDOW)] - sums[i] for i in range(len(lines))]
-    peak = max(range(len(lines)), key=lambda i: (lines[i][1] > 0, blocks[i]))
-    article = lines[peak][1]
-    if article:  # the element's edges are the surge and the dive
-        return " ".join(text for text, own in lines if own == article)
-    low = max(SURGE_LEAST, SURGE_SHARE * blocks[peak])
-    first = last = peak
-    while first > 0 and blocks[first - 1] >= low:
-        first -= 1
-    while last + 1 < len(lines) and blocks[last + 1] >= low:
-        last += 1
-    while first < peak and lengths[first] * WINDOW < low:  # a window reaches ahead of the first long line
+    low = max(SURGE_LEAST, SURGE_SHARE * max(blocks))
+    runs: list[list[int]] = []
+    for at in [i for i, n in enumerate(blocks) if n >= low] or [blocks.index(max(blocks))]:
+        if runs and at <= runs[-1][1]:
+            continue
+        first = at
+        while lengths[first] * WINDOW < low and first + 1 < min(len(lines), at + WINDOW) and blocks[first + 1] >= low:
+            first += 1  # a window reaches ahead of the first long line
+        last, begin = _to_edge(lines, first, 1), _to_edge(lines, first, -1)
+        if runs and (at == runs[-1][1] + 1 or begin <= runs[-1][1] + 1):
+            runs[-1][1] = last
+        else:
+            runs.append([begin, last])
+    first, last = max(runs, key=lambda run: sums[run[1] + 1] - sums[run[0]])
+    inside = 2 * sum(n for n, (_, own) in zip(lengths[first:last + 1], lines[first:last + 1], strict=True) if own) >= sums[last + 1] - sums[first]
+    while (lines[first][1] > 0) != inside:
         first += 1
+    while (lines[last][1] > 0) != inside:
+        last -= 1
     return " ".join(text for text, _ in lines[first:last + 1])
 
 

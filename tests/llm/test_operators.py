@@ -136,6 +136,17 @@ def test_main_text():
     assert [html.main_text(x) for x in (None, "", "<p></p>", "a < b")] == ["", "", "", "a < b"]
 
 
+def test_article_elements_only_refine_the_ends():
+    """Made-up pages: a story beside teaser cards, and one dealt over several elements."""
+    part = lambda k: f"Part {k} of the story is told here in many words. " * 5
+    story = [part(k).strip() for k in range(4)]
+    cards = "".join(f"<article><h3>Card {k}</h3><p>Read more.</p></article>" for k in range(5))
+    divs = "".join(f"<p>{p}</p>" for p in story)
+    assert html.main_text(f"<body>{cards}<div>{divs}</div>{cards}</body>") == " ".join(story)
+    split = "".join(f"<article><h2>{k}</h2><p>{p}</p><p>End.</p></article>" for k, p in enumerate(story))
+    assert html.main_text(f"<body><div>Top</div>{split}<div>Bottom</div></body>") == " ".join(f"{k} {p} End." for k, p in enumerate(story))
+
+
 def test_extract_keeps_rows(spark, nothing):
     rows = spark.createDataFrame([(1, "<p>a</p>", "x"), (1, None, None)], "page_id long, html string, main_text string")
     assert sorted(r.main_text for r in html.extract_main_text(rows).collect()) == ["", "a"]
