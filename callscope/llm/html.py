@@ -2,7 +2,7 @@
 
 A page's markup is stripped into lines, one a block element. The text lengths of
 a few neighbouring lines are summed in a sliding window; the main text begins
-where these sums surge and ends where they dive. Article and main elements only
+where these sums surge and ends where they dive for more than a few lines. Article and main elements only
 refine the ends: a run of lines that begins or ends in one takes all of it, so
 that short paragraphs at either end stay, and runs in neighbouring ones join. A
 run mostly inside such elements ends with them, any other before them.
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-SURGE_SHARE = 0.12
-SURGE_LEAST = 60
+DENSE = 150  # characters in a window of running text, however long the page's other paragraphs are
+BRIDGE = 6  # short lines that may stand between two parts of a text
 
 # Elements without article text, whatever their attributes.
 BOILERPLATE_TAGS = frozenset("script style noscript template head nav aside footer form button select textarea iframe "
@@ -123,16 +123,18 @@ def main_text(html: str | None) -> str:
     for n in lengths:
         sums.append(sums[-1] + n)
     blocks = [sums[min(len(lines), i + WINDOW)] - sums[i] for i in range(len(lines))]
-    low = max(SURGE_LEAST, SURGE_SHARE * max(blocks))
+    low = min(DENSE, max(blocks) / 2)  # lower only on pages without long lines
     runs: list[list[int]] = []
-    for at in [i for i, n in enumerate(blocks) if n >= low] or [blocks.index(max(blocks))]:
+    dense = [n >= low for n in blocks]
+    # The window at a text's last line holds little else.
+    for at in [i for i, n in enumerate(lengths) if dense[i] or i and dense[i - 1] and n * WINDOW >= low]:
         if runs and at <= runs[-1][1]:
             continue
         first = at
-        while lengths[first] * WINDOW < low and first + 1 < min(len(lines), at + WINDOW) and blocks[first + 1] >= low:
+        while lengths[first] * WINDOW < low and first + 1 < min(len(lines), at + WINDOW) and dense[first + 1]:
             first += 1  # a window reaches ahead of the first long line
         last, begin = _to_edge(lines, first, 1), _to_edge(lines, first, -1)
-        if runs and (at == runs[-1][1] + 1 or begin <= runs[-1][1] + 1):
+        if runs and (at == runs[-1][1] + 1 or begin <= runs[-1][1] + 1 + BRIDGE):
             runs[-1][1] = last
         else:
             runs.append([begin, last])

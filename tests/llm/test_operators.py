@@ -147,6 +147,17 @@ def test_article_elements_only_refine_the_ends():
     assert html.main_text(f"<body><div>Top</div>{split}<div>Bottom</div></body>") == " ".join(f"{k} {p} End." for k, p in enumerate(story))
 
 
+def test_a_long_paragraph_does_not_end_the_text():
+    """Made-up pages: short paragraphs and a few one-word lines between long ones."""
+    long, short = "word " * 1199 + "last.", "word " * 39 + "last."
+    story = [long, short, short, short, short, "Yes.", "No.", "Why?", "So.", short, short, long]
+    links = "".join(f"<div>Link {k}</div>" for k in range(9))
+    page = f"<body>{links}{''.join(f'<p>{p}</p>' for p in story)}{links}</body>"
+    assert html.main_text(page) == " ".join(story)
+    verses = [f"A verse of about forty characters, no {k}." for k in range(10, 30)]
+    assert html.main_text("<br>".join(f"<div>{v}</div>" for v in verses)) == " ".join(verses)
+
+
 def test_extract_keeps_rows(spark, nothing):
     rows = spark.createDataFrame([(1, "<p>a</p>", "x"), (1, None, None)], "page_id long, html string, main_text string")
     assert sorted(r.main_text for r in html.extract_main_text(rows).collect()) == ["", "a"]
