@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 import zlib
@@ -33,7 +34,8 @@ class Encoder:
     """Byte-pair encoding of whole texts into little-endian 32-bit ids.
 
     The ids are those of the byte-level vocabulary in ``ranks`` (base64 token
-    and rank a line). A space before a visible character always starts a new
+    and rank a line; a third field marks added tokens, which are found in a text
+    before anything else). A space before a visible character always starts a new
     unit of this encoding, so texts are encoded word by word and frequent words
     are remembered.
     """
@@ -41,7 +43,11 @@ class Encoder:
     def __init__(self, ranks: bytes):
         import tiktoken
 
-        pairs = (line.split() for line in ranks.splitlines() if line)
+        fields = [line.split() for line in ranks.splitlines() if line]
+        pairs = [line for line in fields if len(line) == 2]
+        self.added = {base64.b64decode(token).decode(): np.array([int(rank)], "<u4").tobytes() for token, rank, *more in fields if more}
+        # In brackets, so that split() returns the tokens too; the longest first.
+        self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PRETOKENS, special_tokens={},
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
         self.words: dict[str, bytes] = {}
@@ -51,6 +57,11 @@ class Encoder:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return b"".join(self.added[part] if k % 2 else self._encode(part) for k, part in enumerate(self.added_pattern.split(text)))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
         if self.long_blank.search(text):  # runs of blanks are units of their own
             return self._plain(text)
         first, *rest = text.split(" ")
@@ -71,9 +82,11 @@ def _encoder(ranks: bytes) -> Encoder:
 
 
 def read_ranks(folder: str | None = None) -> bytes:
-    """The vocabulary file of the byte-level tokenizer in ``folder`` (default: TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+    """The vocabulary of the byte-level tokenizer in ``folder`` (default: TOKENIZER_DIR), with its added tokens."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as file, open(f"{path}.json", "rb") as settings:
+        added = [b"%s %d added" % (base64.b64encode(t["content"].encode()), t["id"]) for t in json.load(settings)["added_tokens"]]
+        return b"\n".join([file.read(), *added])
 
 
 def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2) -> DataFrame:

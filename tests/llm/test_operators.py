@@ -5,12 +5,14 @@ from __future__ import annotations
 import collections
 import hashlib
 import math
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from callscope.llm import (fingerprints, html, language_model, lines, mixing, packing, quality, similarity, toxicity,
                            urls)
@@ -212,6 +214,14 @@ def test_packing_round_trip(documents, texts, nothing):
     assert packing.pack_documents(nothing, packing.read_ranks()).count() == 0
 
 
+def test_added_tokens_have_their_ids():
+    """Made-up texts that quote the tokenizer's end mark."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.Encoder(packing.read_ranks())
+    for text in ("<|endoftext|>", "It ends with <|endoftext|> and goes on.", "a <|endoftext|><|endoftext|>  b\n", "no <|endoftext |> here"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_bound():
     rng = np.random.default_rng(3)
     for _ in range(30):
