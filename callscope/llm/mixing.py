@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from callscope.llm.rows import ROW_KEY, with_row_keys
 from callscope.llm.text import WORD_PATTERN
 from callscope.session import new_work_dir
 
@@ -46,8 +47,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
                 F.col("open_level") * F.col("weight"), cap.cast("double"))).alias("target")))
 
 
-def planned_copies(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """One row a document: doc_id, source, size, source_size, target, copies.
+def planned_copies(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3), keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row a document: doc_id, source, size, source_size, target, copies, and the columns in ``keys``.
 
     Size is the number of words; a null text has none. An empty source has
     target 0 and its documents are taken no times. Equal rows each count.
@@ -55,7 +56,7 @@ def planned_copies(documents: DataFrame, seed: int = 0, weights: tuple[int, ...]
     spark = documents.sparkSession
     path = new_work_dir(spark, "document-sizes")
     slice_of = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES)).cast("int")
-    (documents.select("doc_id", F.col("source").cast("string").alias("source"),
+    (documents.select("doc_id", *keys, F.col("source").cast("string").alias("source"),
                       F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0))
                       .cast("long").alias("size"))
      .withColumn("slice", slice_of).write.parquet(path))
@@ -71,12 +72,12 @@ def planned_copies(documents: DataFrame, seed: int = 0, weights: tuple[int, ...]
                                      F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.size") == F.col("b.size")))
               .select(F.col("a.source").alias("s"), F.col("a.size").alias("z"), F.col("a.slice").alias("c"),
                       (F.col("a.ahead") + F.col("smaller")).alias("ahead")))
-    row = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("doc_id")) - 1
+    row = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("doc_id", *keys)) - 1
     placed = (sizes.withColumn("row", row)
               .join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("slice") == F.col("c")))
               .join(targets.withColumnRenamed("source", "t"), F.col("source").eqNullSafe(F.col("t"))))
     path = new_work_dir(spark, "document-places")
-    placed.select("doc_id", "source", "size", "source_size", "target",
+    placed.select("doc_id", *keys, "source", "size", "source_size", "target",
                   (F.col("ahead") + F.col("row")).alias("position")).write.parquet(path)
     placed = spark.read.parquet(path)
 
@@ -92,12 +93,13 @@ def planned_copies(documents: DataFrame, seed: int = 0, weights: tuple[int, ...]
                                     for k, draw in enumerate(draws)]))
     offsets = taken.select(F.col("source").alias("t"), nearest["offset"].alias("offset"))
     return (placed.join(offsets, F.col("source").eqNullSafe(F.col("t")))
-            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies")))
+            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"), *keys))
 
 
 def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """The mix itself: each document's row as often as it was taken. Needs unique doc_id values."""
-    taken = planned_copies(documents, seed, weights).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
+    """The mix itself: each document's row as often as it was taken. Repeated rows and those without doc_id each count."""
+    keyed = with_row_keys(documents)
+    taken = planned_copies(keyed, seed, weights, (ROW_KEY,)).where("copies > 0").select(F.col(ROW_KEY).alias("taken_key"), F.col("copies").alias("taken_copies"))
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    return (documents.join(taken, F.col("doc_id") == F.col("taken_id"))
-            .withColumn("taken_id", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns))
+    return (keyed.join(taken, F.col(ROW_KEY) == F.col("taken_key"))
+            .withColumn("taken_key", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select(*columns))

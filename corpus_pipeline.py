@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import lines, mixing, packing, quality, similarity
+from callscope.llm.rows import ROW_KEY, with_row_keys
 from callscope.session import new_work_dir
 from callscope.sources.tables import table_path
 
@@ -28,9 +29,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar ones."""
-    copies = similarity.similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """Keep one row of each group of similar texts: that of the smallest doc_id."""
+    keyed = with_row_keys(docs)
+    groups = similarity.similar_groups(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("member"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))["member"]
+    kept = (groups.join(keyed.select(ROW_KEY, "doc_id"), F.col("member") == F.col(ROW_KEY))
+            .groupBy("component_id").agg(first.alias("first")))
+    return keyed.join(kept, F.col(ROW_KEY) == F.col("first"), "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

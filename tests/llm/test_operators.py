@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from callscope.llm import (fingerprints, html, language_model, lines, mixing, packing, quality, similarity, toxicity,
                            urls)
 from callscope.llm.cuckoo import CuckooFilter
@@ -376,3 +377,16 @@ def test_source_mix(documents, texts, nothing):
         assert abs(sum(r.size * r.copies for r in own) - target) <= max(r.size for r in own)
     assert mixing.mix_sources(documents).count() == sum(r.copies for r in rows)
     assert mixing.planned_copies(nothing).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    """Made-up rows: some thrice under one doc_id, some without any."""
+    text = lambda k: " ".join(f"w{k}x{j}" for j in range(20))
+    rows = [(k, text(k), "a") for k in range(10) for _ in range(3)] + [(None, text(k), "b") for k in range(20, 40)] + [(50, text(20), "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted({r[1] for r in rows})
+    assert sorted(r.doc_id for r in kept if r.doc_id is not None) == [*range(10), 50]
+    taken = collections.Counter(r.source for r in mixing.mix_sources(docs).collect())
+    targets = {r.source: r.target / 20 for r in mixing.planned_copies(docs).collect()}
+    assert taken.keys() == targets.keys() and all(abs(taken[s] - targets[s]) <= 1 for s in targets)
