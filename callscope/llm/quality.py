@@ -3,8 +3,8 @@
 Each text's histograms of character classes and of common words are compared
 with references for its language by Jensen-Shannon distance. The references are
 counted over all documents: a common word is one of a language's most frequent
-words. Texts too short for a stable histogram pass that comparison (the minimum
-length guards); basic rules on length and repetition apply to every text.
+words. Texts too short for a stable histogram (the minimum length guards), and
+those of a language with too few words for a reference, pass that comparison; basic rules on length and repetition apply to every text.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from callscope.llm.text import hash_spans, line_spans, rows_of, text_blocks, window_hashes, word_spans
+from callscope.session import new_work_dir
 
 # Byte classes: lower case, upper case, digits, sentence marks, other marks,
 # spaces, line breaks, and bytes of characters outside ASCII.
@@ -36,13 +37,11 @@ class Limits:
     """Thresholds of the rules.
 
     A histogram comparison needs ``min_chars`` bytes or ``min_words`` words.
-    ``min_share`` is the share of all words a language needs for a reference of
-    its own; other texts, and texts without a language, are compared with the
-    closest reference.
+    ``reference_words`` is the number of words a language needs for a reference.
     """
 
     common_words: int = 40
-    min_share: float = 0.01
+    reference_words: int = 5_000
     min_chars: int = 400
     min_words: int = 60
     class_distance: float = 0.28
@@ -91,35 +90,31 @@ def _reference_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             [("lang", pa.string()), ("kind", pa.int32()), ("item", pa.int64()), ("n", pa.int64())]))
 
 
-def language_references(documents: DataFrame, limits: Limits = Limits()) -> dict[str, tuple]:
-    """Class shares, common-word hashes and their shares (the last for all other words), by language.
-
-    At most ``1 / min_share`` languages come back to the driver, each with
-    ``common_words`` words.
-    """
+def language_references(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """One row a language with enough words: its character classes (kind 0), common words (1) and number of words (2)."""
     texts = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    counts = (texts.mapInArrow(_reference_counts, "lang string, kind int, item long, n long")
+    path = new_work_dir(documents.sparkSession, "language-references")
+    counts = (texts.mapInArrow(_reference_counts, "lang string, kind int, item long, n long").where("lang <> ''")
               .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
-    words = counts.where("kind = 2")
-    totals = (words.withColumn("total", F.sum("n").over(Window.partitionBy()))  # one row a language
-              .where((F.col("lang") != "") & (F.col("n") > 0) & (F.col("n") >= limits.min_share * F.col("total")))
-              .select("lang", F.col("n").alias("words")))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item"))
-    rows = (counts.where("kind < 2").withColumn("place", place)
-            .where(F.col("place") <= F.greatest(F.lit(limits.common_words), F.lit(CLASSES)))
-            .where((F.col("kind") == 0) | (F.col("place") <= limits.common_words))
-            .join(F.broadcast(totals), "lang").collect())
-    found = {}
-    for lang in sorted({r.lang for r in rows}):
-        classes = np.zeros(CLASSES)
-        words = sorted((r.item, r.n / r.words) for r in rows if r.lang == lang and r.kind == 1)
-        for r in rows:
-            if r.lang == lang and r.kind == 0:
-                classes[r.item] = r.n
-        shares = np.array([s for _, s in words])
-        found[lang] = (classes / max(1, classes.sum()), np.array([w for w, _ in words], np.int64),
-                       np.append(shares, max(0.0, 1 - shares.sum())))
-    return found
+    (counts.withColumn("place", place).where(F.col("place") <= F.greatest(F.lit(limits.common_words), F.lit(CLASSES)))
+     .where((F.col("kind") != 1) | (F.col("place") <= limits.common_words))
+     .groupBy("lang").agg(F.collect_list(F.struct("kind", "item", "n")).alias("reference"),
+                          F.sum(F.when(F.col("kind") == 2, F.col("n"))).alias("words"))
+     .where(F.col("words") >= limits.reference_words).select("lang", "reference").write.parquet(path))
+    return documents.sparkSession.read.parquet(path)  # of known size, so that a join can tell whether to broadcast it
+
+
+def _read_reference(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class shares, common-word hashes and their shares, the last for all other words."""
+    classes = np.zeros(CLASSES)
+    for r in rows:
+        if r["kind"] == 0:
+            classes[r["item"]] = r["n"]
+    total = next(r["n"] for r in rows if r["kind"] == 2)
+    words = sorted((r["item"], r["n"] / total) for r in rows if r["kind"] == 1)
+    shares = np.array([s for _, s in words])
+    return classes / max(1, classes.sum()), np.array([w for w, _ in words], np.int64), np.append(shares, max(0.0, 1 - shares.sum()))
 
 
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -132,7 +127,7 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _text_figures(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, references: dict[str, tuple]) -> dict:
+def _text_figures(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, references: dict[int, tuple]) -> dict:
     rows_n = len(offsets) - 1
     starts, ends, rows = word_spans(data, offsets)
     words = hash_spans(data, starts, ends)
@@ -152,18 +147,16 @@ def _text_figures(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, refe
     np.add.at(depth, twice, 1)
     np.add.at(depth, twice + 8, -1)
 
-    class_distance, word_distance = np.ones(rows_n), np.ones(rows_n)
+    class_distance, word_distance = np.full(rows_n, np.nan), np.full(rows_n, np.nan)
     for lang, (shares, common, word_shares) in references.items():
-        own = (langs == lang) | ~np.isin(langs, list(references))
+        own = langs == lang
         if not own.any():
             continue
         place = np.searchsorted(common, words.view(np.int64)) % max(1, len(common))
         place = np.where(common[place] == words.view(np.int64), place, len(common))
         histogram = np.bincount(rows * (len(common) + 1) + place, minlength=rows_n * (len(common) + 1))
-        by_class = js_distance(classes, shares)
-        by_word = js_distance(histogram.reshape(rows_n, -1), word_shares)
-        closer = own & (by_class + by_word < class_distance + word_distance)
-        class_distance[closer], word_distance[closer] = by_class[closer], by_word[closer]
+        class_distance[own] = js_distance(classes[own], shares)
+        word_distance[own] = js_distance(histogram.reshape(rows_n, -1)[own], word_shares)
     return {
         "n_words": n_words,
         "word_chars": count(characters & (BYTE_CLASS[data] != 5) & ~np.isin(data, (10, 13))),
@@ -190,22 +183,26 @@ FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 DISTANCES = ["class_distance", "word_distance"]
 
 
-def score_quality(documents: DataFrame, limits: Limits = Limits(), references: dict[str, tuple] | None = None) -> DataFrame:
+def score_quality(documents: DataFrame, limits: Limits = Limits(), references: DataFrame | None = None) -> DataFrame:
     """Add a struct column ``quality`` with the figures of each text and the verdict ``kept``.
 
     ``base_failed`` marks texts under 20 words or with over 30% of their words
-    in repeated 8-word runs. Null texts count as empty and fail. An input column
+    in repeated 8-word runs. Null texts count as empty and fail. Distances are
+    null for texts of a language without a reference. An input column
     ``quality`` is replaced, others pass through; every row gives one row.
     """
     references = language_references(documents, limits) if references is None else references
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(_lang(batch).to_pylist(), object)
+            names = _lang(batch).dictionary_encode()
+            langs, column = names.indices.to_numpy(), batch.column("reference")
+            found = {int(k): column[int(first)].as_py() for k, first in zip(*np.unique(langs, return_index=True), strict=True)}
+            references = {k: _read_reference(rows) for k, rows in found.items() if rows}
             parts = [_text_figures(data, offsets, langs[first:end], references)
                      for first, end, data, offsets in text_blocks(batch.column("text"))]
             arrays = [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.int64()) for k in FIGURES]
-            arrays += [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.float64()) for k in DISTANCES]
+            arrays += [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.float64(), from_pandas=True) for k in DISTANCES]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("text"), pa.StructArray.from_arrays(arrays, FIGURES + DISTANCES)],
                 ["row", "text", "quality"])
@@ -213,6 +210,7 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: d
     kept = [c for c in documents.columns if c != "quality"]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"]).alias("row"),
                             F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    rows = rows.join(references.select(F.col("lang").alias("own_lang"), "reference"), F.col("lang") == F.col("own_lang"), "left")
     kind = ", ".join([f"{k}: bigint" for k in FIGURES] + [f"{k}: double" for k in DISTANCES])
     scored = rows.mapInArrow(figures, f"row {rows.schema['row'].dataType.simpleString()}, text string, quality struct<{kind}>")
     q = lambda name: F.col(f"quality.{name}")
@@ -220,4 +218,4 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: d
     odd = ((q("n_bytes") >= limits.min_chars) & (q("class_distance") > limits.class_distance)
            | (q("n_words") >= limits.min_words) & (q("word_distance") > limits.word_distance))
     return scored.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in kept],
-                         F.struct("quality.*", failed.alias("base_failed"), (~failed & ~odd).alias("kept")).alias("quality"))
+                         F.struct("quality.*", failed.alias("base_failed"), (~failed & ~F.coalesce(odd, F.lit(False))).alias("kept")).alias("quality"))

@@ -86,6 +86,16 @@ def test_divergent_texts_are_rejected(spark):
     assert all(kept[i] for i in range(60)) and not kept[60] and not kept[61]
 
 
+def test_texts_of_rare_languages_are_kept(spark):
+    """Made-up prose: much in Latin letters, some in Greek ones, a single text in Cyrillic ones."""
+    rng = random.Random(3)
+    prose = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(300))
+    rows = [*((k, prose("abcdefghi"), "en") for k in range(3000)), *((k, prose("αβγδεζηθι"), "el") for k in range(3000, 3020)), (3020, prose("абвгдежзи"), "ru")]
+    found = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 3000").collect()
+    assert len(found) == 21 and all(r.quality.kept for r in found)
+    assert [r.doc_id for r in found if r.quality.class_distance is None] == [3020]
+
+
 def test_language_model_scores(documents, texts, nothing):
     rows = {r.doc_id: r for r in language_model.score_texts(documents, F.col("doc_id") % 5 == 0).collect()}
     tokens = {i: [*words((t or "").translate(LOWER)), None] for i, t in texts.items()}
