@@ -31,7 +31,7 @@ FREQUENT_SHARE = 1e-4
 END_TOKEN = np.uint64(0x2545F4914F6C >> 1)  # the last word of each text, and the context of its first
 TOKEN_SHIFT = np.uint64(16)  # words are known by 48 bits of their hash
 BATCH_TOKENS, BATCH_TEXTS = 700_000, 50_000
-PART_TOKENS = 2_000_000
+PART_TOKENS = 500_000
 SWEEPS = 4
 
 
