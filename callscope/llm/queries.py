@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import (fingerprints, html, language_model, lines, mixing, packing, quality, similarity, toxicity,
-                           urls)
+from callscope.llm import (alignment, fingerprints, html, language_model, lines, mixing, packing, phrases, quality,
+                           similarity, toxicity, urls, word_encoding)
 from callscope.session import new_work_dir
 from callscope.sources.tables import table_path
 
@@ -88,3 +88,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words does the weighted mix of sources take from each document?"""
     return mixing.planned_copies(read(spark, data_dir, "documents")).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How do the tokens of a byte-level and a word-piece tokenizer match on each text, and how usual are the matches?"""
+    documents = read(spark, data_dir, "documents")
+    aligned = alignment.align_texts(documents, *alignment.read_tokenizers())
+    measures = aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256))).drop("groups")
+    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return alignment.join_texts(documents, measures).select("doc_id", *numbers, "groups_sha256").fillna(0, numbers).fillna("", ["groups_sha256"])
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What are each text's token ids, and what do they decode to?"""
+    encoded = word_encoding.encode_texts(read(spark, data_dir, "documents"), word_encoding.read_tokenizer())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which phrases of two to four words hold together best in each language?"""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))

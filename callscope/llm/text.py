@@ -59,7 +59,7 @@ def hash_text(text: str) -> int:
     return int(hash_spans(data, np.array([0]), np.array([len(data)]))[0])
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a string column into blocks: first row, end row, bytes, row offsets. Nulls are empty texts."""
     column = pc.fill_null(column, "").cast(pa.large_binary())
     if not len(column):
@@ -68,7 +68,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
@@ -80,8 +80,12 @@ def rows_of(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of each word."""
-    inside = ~IS_SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
+    return spans_inside(~IS_SPACE[data], offsets)
+
+
+def spans_inside(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of each run of marked bytes."""
+    edge = np.zeros(len(inside) + 1, bool)
     edge[offsets] = True
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | edge[1:-1]
