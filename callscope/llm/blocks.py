@@ -10,16 +10,19 @@ rows in that join than there are blocks.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.session import new_work_dir
+
 TEXT_BYTES = 16 << 20
+MAX_BUCKETS = 100_000  # more are refused by default
 
 
 def block_ids() -> Iterator[int]:
@@ -31,11 +34,14 @@ def block_ids() -> Iterator[int]:
 
 
 def packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
-    return zlib.compress(np.asarray(numbers).astype(kind, copy=False).tobytes(), 1)
+    """Compress numbers with their first bytes together, then their second bytes, and so on."""
+    width = np.dtype(kind).itemsize
+    return zstandard.compress(np.asarray(numbers).astype(kind).view(np.uint8).reshape(-1, width).T.tobytes())
 
 
 def unpacked(data: bytes, kind: str = "<i4") -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), kind)
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
 def number_spans(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -55,6 +61,15 @@ def one_row(schema: pa.Schema, *values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema.names)
 
 
+def save_by_block(blocks: DataFrame, label: str, buckets: int) -> DataFrame:
+    """Write blocks as a table in buckets of blocks, so that grouping them by block needs no shuffle."""
+    spark = blocks.sparkSession
+    path = new_work_dir(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    blocks.write.bucketBy(min(max(buckets, 1), MAX_BUCKETS), "block").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def look_up(blocks: DataFrame, table: DataFrame, on: list[str], finish: Callable[[pa.Table, pa.Table], pa.Table],
             schema: str) -> DataFrame:
     """Bring each block the rows of ``table`` for its ``keys`` and apply ``finish`` to both.

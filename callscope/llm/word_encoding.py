@@ -1,9 +1,9 @@
 """Encode and decode texts through a table of distinct words.
 
 Texts are split at ASCII white space. Each distinct word of the corpus is encoded once
-by the tokenizer, its ids are joined with the vocabulary for their pieces, and both
-are joined back to the texts by the word's position. This is exact for tokenizers
-whose tokens never hold white space.
+by the tokenizer, and its ids are joined back to the texts by the word's position. Ids
+are decoded by a join with the vocabulary's pieces. This is exact for tokenizers whose
+tokens never hold white space.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.blocks import TEXT_BYTES, block_ids, look_up, number_spans, one_row, packed, unpacked
+from callscope.llm.blocks import block_ids, number_spans, one_row, packed, save_by_block, unpacked
 from callscope.llm.text import IS_SPACE, text_blocks, word_spans
-from callscope.session import new_work_dir
 
 BLOCKS_SCHEMA = pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "n_words": pa.binary(),
                            "words": pa.binary(), "keys": pa.list_(pa.string())})
 BLOCKS_DDL = "block long, doc_ids array<long>, n_words binary, words binary, keys array<string>"
+NAMES = ["doc_id", "ids", "decoded"]
+TEXT_BYTES = 32 << 20  # of a block; larger blocks share more words
+TEXTS_IN_BUCKET = 4_000
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 500
 
@@ -45,13 +48,12 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           packed(n_words), packed(words), keys)
 
 
-def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """Add each ``word``'s token ids and their pieces, as lists; words without tokens are left out."""
-    definition = json.loads(tokenizer)
-    vocabulary = {**definition["model"]["vocab"], **{t["content"]: t["id"] for t in definition["added_tokens"]}}
-    spark = words.sparkSession
-    shared = spark.sparkContext.broadcast(tokenizer)  # one fixed file of a few megabytes
-    pieces = spark.createDataFrame([(i, piece) for piece, i in vocabulary.items()], "id int, piece string")
+def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
+    """Replace each ``word`` by its token ``ids``, little-endian 32-bit numbers; the other columns are block and number.
+
+    Equal words are brought together and encoded once. No word has more rows than there are blocks.
+    """
+    shared = places.sparkSession.sparkContext.broadcast(tokenizer)  # one fixed file of a few megabytes
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
@@ -61,44 +63,15 @@ def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
         model.no_truncation()
         model.no_padding()
         for batch in batches:
-            for at in range(0, len(batch), WORDS_AT_ONCE):
-                part = batch.column("word").slice(at, WORDS_AT_ONCE)
-                found = model.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([part, pa.array([e.ids for e in found], pa.list_(pa.int32()))], ["word", "ids"])
-
-    encoded = words.mapInArrow(encode, "word string, ids array<int>")
-    tokens = encoded.select("word", F.posexplode("ids").alias("place", "id")).join(F.broadcast(pieces), "id")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "id", "piece")))
-    return tokens.groupBy("word").agg(in_order.alias("tokens")).select(
-        "word", F.col("tokens.id").alias("ids"), F.array_join("tokens.piece", " ").alias("pieces"))
-
-
-def _join_texts(block: pa.Table, found: pa.Table) -> pa.Table:
-    """Put the tokens of each text's words together."""
-    doc_ids = block.column("doc_ids").combine_chunks().flatten()
-    ends = np.cumsum(unpacked(block.column("n_words")[0].as_py()))
-    words = unpacked(block.column("words")[0].as_py())
-    pieces = np.full(block.column("n_keys")[0].as_py(), None, object)
-    numbers = found.column("number").to_numpy()
-    pieces[numbers] = found.column("pieces").to_numpy()
-    ids = found.column("ids").combine_chunks()
-    lengths, begins = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
-    lengths[numbers] = np.diff(ids.offsets.to_numpy())
-    begins[numbers] = ids.offsets.to_numpy()[:-1]
-    values = ids.values.to_numpy()
-    parts = []
-    for at in range(0, len(ends), TEXTS_AT_ONCE):
-        stop = ends[at:at + TEXTS_AT_ONCE]
-        start = np.concatenate(([ends[at - 1] if at else 0], stop[:-1]))
-        own = words[start[0]:stop[-1]]
-        size = lengths[own]
-        upto = np.concatenate(([0], np.cumsum(size)))
-        tokens = values[np.repeat(begins[own] - upto[:-1], size) + np.arange(upto[-1])]
-        edges = np.append(upto[start - start[0]], upto[-1])
-        decoded = [" ".join(filter(None, pieces[words[a:b]])) for a, b in zip(start, stop, strict=True)]
-        parts.append(pa.table([doc_ids.slice(at, len(stop)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(tokens, pa.int32())),
-                               pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"]))
-    return pa.concat_tables(parts)
+            words = batch.column("word").dictionary_encode()
+            ids: list[bytes] = []
+            for at in range(0, len(words.dictionary), WORDS_AT_ONCE):
+                part = words.dictionary.slice(at, WORDS_AT_ONCE).to_pylist()
+                ids += [np.array(e.ids, "<i4").tobytes() for e in model.encode_batch_fast(part, add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), pa.array(ids, pa.binary()).take(words.indices)],
+                                             ["block", "number", "ids"])
+
+    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, number int, ids binary")
 
 
 def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -110,10 +83,35 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     decoded text is its pieces joined by spaces. Special tokens found in a text count
     as tokens and stay in the decoded text; none are added.
     """
-    spark = documents.sparkSession
-    path = new_work_dir(spark, "word-blocks")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows.mapInArrow(_split, BLOCKS_DDL).write.parquet(path)
-    blocks = spark.read.parquet(path)
-    words = encode_words(blocks.select(F.explode("keys").alias("word")).distinct(), tokenizer)
-    return look_up(blocks, words, ["word"], _join_texts, "doc_id long, ids array<int>, decoded string")
+    blocks = save_by_block(rows.mapInArrow(_split, BLOCKS_DDL), "words", documents.count() // TEXTS_IN_BUCKET)
+    places = blocks.select(F.col("block").alias("block"), F.posexplode("keys").alias("number", "word"))
+    definition = json.loads(tokenizer)
+    ids = {**definition["model"]["vocab"], **{t["content"]: t["id"] for t in definition["added_tokens"]}}
+    pieces = np.full(max(ids.values()) + 1, None, object)
+    pieces[list(ids.values())] = list(ids)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(pa.array(pieces, pa.string()))  # as long as the tokenizer's
+
+    def join_texts(block: pa.Table, found: pa.Table) -> pa.Table:
+        """Put the ids of each text's words together and join them with their pieces."""
+        doc_ids = block.column("doc_ids").combine_chunks().flatten()
+        ends = np.cumsum(unpacked(block.column("n_words")[0].as_py()))
+        words = unpacked(block.column("words")[0].as_py())
+        numbers = found.column("number").to_numpy()
+        lengths, begins = np.zeros((2, block.column("n_keys")[0].as_py()), np.int64)
+        lengths[numbers] = pc.binary_length(found.column("ids")).to_numpy() // 4
+        begins[numbers] = np.cumsum(lengths[numbers]) - lengths[numbers]
+        ids = np.frombuffer(b"".join(found.column("ids").to_pylist()), "<i4")
+        parts = [pa.table([pa.array([], pa.int64()), pa.array([], pa.list_(pa.int32())), pa.array([], pa.string())], NAMES)]
+        for at in range(0, len(ends), TEXTS_AT_ONCE):
+            stops = ends[at:at + TEXTS_AT_ONCE]
+            own = words[ends[at - 1] if at else 0:stops[-1]]
+            upto = np.concatenate(([0], np.cumsum(lengths[own])))
+            tokens = pa.array(ids[np.repeat(begins[own] - upto[:-1], lengths[own]) + np.arange(upto[-1])])
+            edges = pa.array(np.append(0, upto[stops - stops[-1] + len(own)]), pa.int32())
+            decoded = pc.binary_join(pa.ListArray.from_arrays(edges, vocabulary.value.take(tokens)), " ")
+            parts.append(pa.table([doc_ids.slice(at, len(stops)), pa.ListArray.from_arrays(edges, tokens), decoded], NAMES))
+        return pa.concat_tables(parts)
+
+    return (blocks.withColumn("n_keys", F.size("keys")).drop("keys").groupBy("block")
+            .cogroup(encode_words(places, tokenizer).groupBy("block")).applyInArrow(join_texts, "doc_id long, ids array<int>, decoded string"))
