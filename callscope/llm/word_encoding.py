@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.blocks import block_ids, number_spans, one_row, packed, save_by_block, unpacked
-from callscope.llm.text import IS_SPACE, text_blocks, word_spans
+from callscope.llm.text import IS_SPACE, hash_spans, text_blocks, word_spans
 
 BLOCKS_SCHEMA = pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "n_words": pa.binary(),
                            "words": pa.binary(), "keys": pa.list_(pa.string())})
@@ -27,6 +27,7 @@ BLOCKS_DDL = "block long, doc_ids array<long>, n_words binary, words binary, key
 NAMES = ["doc_id", "ids", "decoded"]
 TEXT_BYTES = 32 << 20  # of a block; larger blocks share more words
 TEXTS_IN_BUCKET = 4_000
+WORDS_IN_SHARE = 400_000
 WORDS_AT_ONCE = 5_000
 TEXTS_AT_ONCE = 500
 
@@ -48,30 +49,53 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                           packed(n_words), packed(words), keys)
 
 
-def encode_words(places: DataFrame, tokenizer: str) -> DataFrame:
-    """Replace each ``word`` by its token ``ids``, little-endian 32-bit numbers; the other columns are block and number.
+def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids of the words in each block's ``keys``; equal words are brought together and encoded once.
 
-    Equal words are brought together and encoded once. No word has more rows than there are blocks.
+    Words are dealt by their hash. What a block sends to one share travels as a single
+    row and comes back so: the block, the words' numbers in it, and their ids with the
+    number of ids of each, packed.
     """
-    shared = places.sparkSession.sparkContext.broadcast(tokenizer)  # one fixed file of a few megabytes
+    spark = blocks.sparkSession
+    shared = spark.sparkContext.broadcast(tokenizer)  # one fixed file of a few megabytes
+    shares = 1 + (blocks.agg(F.sum(F.size("keys"))).first()[0] or 0) // WORDS_IN_SHARE
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, keys in zip(batch.column("block"), batch.column("keys"), strict=True):
+                words = keys.values.cast(pa.large_binary())
+                offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+                data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+                share = hash_spans(data[offsets[0]:offsets[-1]], offsets[:-1] - offsets[0], offsets[1:] - offsets[0]) % np.uint64(shares)
+                order = np.argsort(share, kind="stable")
+                found, begins = np.unique(share[order], return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), keys.values.cast(pa.string()).take(pa.array(order)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype(np.int64)), pa.array([block.as_py()] * len(found), pa.int64()),
+                     pa.array([packed(own) for own in np.split(order, begins[1:])][:len(found)], pa.binary()),
+                     pc.binary_join(lists, " ")], ["share", "block", "numbers", "words"])
+
+    def encode(rows: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(shared.value)
         model.no_truncation()
         model.no_padding()
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids: list[bytes] = []
-            for at in range(0, len(words.dictionary), WORDS_AT_ONCE):
-                part = words.dictionary.slice(at, WORDS_AT_ONCE).to_pylist()
-                ids += [np.array(e.ids, "<i4").tobytes() for e in model.encode_batch_fast(part, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), pa.array(ids, pa.binary()).take(words.indices)],
-                                             ["block", "number", "ids"])
-
-    return places.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, number int, ids binary")
+        lists = pc.split_pattern(rows.column("words").combine_chunks().cast(pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        ids: list[bytes] = []
+        for at in range(0, len(words.dictionary), WORDS_AT_ONCE):
+            part = words.dictionary.slice(at, WORDS_AT_ONCE).to_pylist()
+            ids += [np.array(e.ids, "<i4").tobytes() for e in model.encode_batch_fast(part, add_special_tokens=False)]
+        sizes = np.array([len(own) // 4 for own in ids])
+        parts = np.split(words.indices.to_numpy(), lists.offsets.to_numpy()[1:-1])
+        return pa.table([rows.column("block"), rows.column("numbers"), pa.array([packed(sizes[own]) for own in parts], pa.binary()),
+                         pa.array([packed(np.frombuffer(b"".join([ids[k] for k in own]), "<i4")) for own in parts], pa.binary())],
+                        ["block", "numbers", "sizes", "ids"])
+
+    return (blocks.select(F.col("block").alias("block"), "keys").mapInArrow(deal, "share long, block long, numbers binary, words string")
+            .groupBy("share").applyInArrow(encode, "block long, numbers binary, sizes binary, ids binary"))
 
 
 def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -85,7 +109,6 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = save_by_block(rows.mapInArrow(_split, BLOCKS_DDL), "words", documents.count() // TEXTS_IN_BUCKET)
-    places = blocks.select(F.col("block").alias("block"), F.posexplode("keys").alias("number", "word"))
     definition = json.loads(tokenizer)
     ids = {**definition["model"]["vocab"], **{t["content"]: t["id"] for t in definition["added_tokens"]}}
     pieces = np.full(max(ids.values()) + 1, None, object)
@@ -97,11 +120,11 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
         doc_ids = block.column("doc_ids").combine_chunks().flatten()
         ends = np.cumsum(unpacked(block.column("n_words")[0].as_py()))
         words = unpacked(block.column("words")[0].as_py())
-        numbers = found.column("number").to_numpy()
+        numbers, sizes, ids = (np.concatenate([np.zeros(0, np.int32), *map(unpacked, found.column(name).to_pylist())])
+                               for name in ("numbers", "sizes", "ids"))
         lengths, begins = np.zeros((2, block.column("n_keys")[0].as_py()), np.int64)
-        lengths[numbers] = pc.binary_length(found.column("ids")).to_numpy() // 4
-        begins[numbers] = np.cumsum(lengths[numbers]) - lengths[numbers]
-        ids = np.frombuffer(b"".join(found.column("ids").to_pylist()), "<i4")
+        lengths[numbers] = sizes
+        begins[numbers] = np.cumsum(sizes) - sizes
         parts = [pa.table([pa.array([], pa.int64()), pa.array([], pa.list_(pa.int32())), pa.array([], pa.string())], NAMES)]
         for at in range(0, len(ends), TEXTS_AT_ONCE):
             stops = ends[at:at + TEXTS_AT_ONCE]
@@ -114,4 +137,4 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
         return pa.concat_tables(parts)
 
     return (blocks.withColumn("n_keys", F.size("keys")).drop("keys").groupBy("block")
-            .cogroup(encode_words(places, tokenizer).groupBy("block")).applyInArrow(join_texts, "doc_id long, ids array<int>, decoded string"))
+            .cogroup(encode_words(blocks, tokenizer).groupBy("block")).applyInArrow(join_texts, "doc_id long, ids array<int>, decoded string"))
