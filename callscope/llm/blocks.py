@@ -44,12 +44,18 @@ def unpacked(data: bytes, kind: str = "<i4") -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
-def number_spans(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Number the distinct byte strings of all spans; ``inside`` marks exactly the bytes that spans cover."""
+def span_texts(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each span; ``inside`` marks exactly the bytes that spans cover."""
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    words = pa.LargeBinaryArray.from_buffers(
+    return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    found = words.dictionary_encode()
+
+
+def number_texts(texts: list[pa.LargeBinaryArray]) -> tuple[np.ndarray, pa.Array]:
+    """Number the distinct texts of all arrays together: each text's number, and the text of each number."""
+    found = pa.chunked_array(texts, pa.large_binary()).dictionary_encode().unify_dictionaries().combine_chunks()
+    if isinstance(found, pa.ChunkedArray):  # of no chunks
+        return np.zeros(0, np.int32), pa.array([], pa.large_string())
     return found.indices.to_numpy(), found.dictionary.cast(pa.large_string())
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from callscope.llm.blocks import TEXT_BYTES, block_ids, look_up, number_spans, one_row, packed, unpacked
+from callscope.llm.blocks import TEXT_BYTES, block_ids, look_up, number_texts, one_row, packed, span_texts, unpacked
 from callscope.llm.text import TO_LOWER, spans_inside, text_blocks
 from callscope.session import new_work_dir
 
@@ -93,7 +93,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data = TO_LOWER[data]
                 inside = IS_WORD[data]
                 starts, ends, rows = spans_inside(inside, offsets)
-                words, keys = number_spans(data, inside, starts, ends)
+                words, keys = number_texts([span_texts(data, inside, starts, ends)])
                 piece = np.cumsum(IS_BREAK[data])[starts] + rows
                 new = np.flatnonzero(np.diff(piece, prepend=piece[:1]))
                 yield one_row(SHARDS_SCHEMA, next(blocks), lang, packed(np.append(np.insert(words + 1, new, 0), 0)), keys,

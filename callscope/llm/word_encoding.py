@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.blocks import block_ids, number_spans, one_row, packed, save_by_block, unpacked
+from callscope.llm.blocks import block_ids, number_texts, one_row, packed, save_by_block, span_texts, unpacked
 from callscope.llm.text import IS_SPACE, hash_spans, text_blocks, word_spans
 
 BLOCKS_SCHEMA = pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "n_words": pa.binary(),
@@ -39,14 +39,25 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids = block_ids()
+    blocks = block_ids()
+    doc_ids, n_words, words, size = [], [], [], 0
+
+    def block() -> pa.RecordBatch:
+        numbers, keys = number_texts(words)
+        return one_row(BLOCKS_SCHEMA, next(blocks), pa.concat_arrays(doc_ids), packed(np.concatenate(n_words)), packed(numbers), keys)
+
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column("text"), TEXT_BYTES):
+        for first, end, data, offsets in text_blocks(batch.column("text")):
             starts, ends, rows = word_spans(data, offsets)
-            words, keys = number_spans(data, ~IS_SPACE[data], starts, ends)
-            n_words = np.bincount(rows, minlength=end - first)
-            yield one_row(BLOCKS_SCHEMA, next(ids), batch.column("doc_id").slice(first, end - first),
-                          packed(n_words), packed(words), keys)
+            doc_ids.append(batch.column("doc_id").slice(first, end - first))
+            n_words.append(np.bincount(rows, minlength=end - first))
+            words.append(span_texts(data, ~IS_SPACE[data], starts, ends))
+            size += len(data)
+            if size >= TEXT_BYTES:
+                yield block()
+                doc_ids, n_words, words, size = [], [], [], 0
+    if doc_ids:
+        yield block()
 
 
 def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
