@@ -53,9 +53,7 @@ def span_texts(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: n
 
 def number_texts(texts: list[pa.LargeBinaryArray]) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct texts of all arrays together: each text's number, and the text of each number."""
-    found = pa.chunked_array(texts, pa.large_binary()).dictionary_encode().unify_dictionaries().combine_chunks()
-    if isinstance(found, pa.ChunkedArray):  # of no chunks
-        return np.zeros(0, np.int32), pa.array([], pa.large_string())
+    found = pa.concat_arrays(texts).dictionary_encode()
     return found.indices.to_numpy(), found.dictionary.cast(pa.large_string())
 
 
