@@ -119,3 +119,23 @@ def billing_discrepancies(rerated: DataFrame) -> DataFrame:
                 (F.col("rated_cents") / 100.0).alias("rated_total"),
                 ((F.col("charged_cents") - F.col("rated_cents")) / 100.0).alias("difference"))
     )
+
+
+def _billable() -> F.Column:
+    return F.col("caller_number").isNotNull() & F.col("rated_cost").isNotNull()
+
+
+def monthly_bills(rerated: DataFrame) -> DataFrame:
+    """One bill per caller and month of call: records and exact charges by call type."""
+    charge = lambda name, *types: (F.sum(F.when(F.col("call_type").isin(*types), M.cents(F.col("rated_cost"))).otherwise(0)) / 100.0).alias(name)
+    return (
+        rerated.where(_billable())
+        .groupBy("caller_number", F.trunc("call_date", "month").alias("bill_month"))
+        .agg(F.count(F.lit(1)).alias("records"), charge("voice_charge", "VOICE"), charge("sms_charge", "SMS"),
+             charge("data_charge", "DATA"), M.sum_money(F.col("rated_cost")).alias("total_charge"))
+    )
+
+
+def unbillable_records(rerated: DataFrame) -> DataFrame:
+    """Records without a caller or a price."""
+    return rerated.where(~_billable())

@@ -25,10 +25,12 @@ def high_usage_users(user_activity: DataFrame, threshold_minutes: float = 120) -
 
 def peak_hours(clean: DataFrame) -> DataFrame:
     """Every hour of day by number of records, busiest first."""
-    return (
-        clean.groupBy("call_hour").agg(F.count(F.lit(1)).alias("call_volume"))
-        .orderBy(F.desc("call_volume"), F.asc_nulls_first("call_hour"))
-    )
+    return busiest_first(clean.groupBy("call_hour").agg(F.count(F.lit(1)).alias("call_volume")))
+
+
+def busiest_first(hours: DataFrame) -> DataFrame:
+    """Hours of day with their ``call_volume``, in the order of the report."""
+    return hours.select("call_hour", "call_volume").orderBy(F.desc("call_volume"), F.asc_nulls_first("call_hour"))
 
 
 def top_users_by_calls(user_activity: DataFrame, n: int = 10) -> DataFrame:

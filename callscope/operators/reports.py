@@ -59,6 +59,41 @@ def hourly_by_type(clean: DataFrame) -> DataFrame:
         M.total_data_usage_kb(), M.total_cost())
 
 
+# Keys of the reports that have few groups each. ``call_type_key`` is a copy of
+# ``call_type``, which the measures need on every row.
+TRAFFIC_KEYS = ["call_hour", "call_type_key", "caller_operator", "day_of_week"]
+TRAFFIC_REPORTS = {
+    "hourly_patterns": ["call_hour"],
+    "hourly_by_type": ["call_hour", "call_type_key"],
+    "operator_performance": ["caller_operator"],
+    "daily_patterns": ["day_of_week"],
+}
+
+
+def traffic_reports(clean: DataFrame) -> DataFrame:
+    """The rows of all ``TRAFFIC_REPORTS``, from one pass over the records.
+
+    Each row holds every measure for one group of one report; ``grouping`` tells which
+    report. ``pick_report`` takes one out.
+    """
+    rows = clean.withColumns({"day_of_week": weekday(F.col("timestamp")), "call_type_key": F.col("call_type")})
+    return rows.groupingSets(list(TRAFFIC_REPORTS.values()), *TRAFFIC_KEYS).agg(
+        F.grouping_id().alias("grouping"), M.total_calls(), M.total_duration_seconds(), M.avg_duration_seconds(),
+        M.successful_calls(), *M.type_mix(), M.total_data_usage_kb(), M.total_cost())
+
+
+def pick_report(traffic: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """One report of ``traffic_reports`` with the given columns."""
+    # Keys outside the grouping have their bit set; the first key's bit is the highest.
+    grouping = int("".join(str(int(key not in TRAFFIC_REPORTS[name])) for key in TRAFFIC_KEYS), 2)
+    return (
+        traffic.where(F.col("grouping") == grouping).withColumnRenamed("call_type_key", "call_type")
+        .withColumn("failed_calls", F.col("total_calls") - F.col("successful_calls"))
+        .withColumn("success_rate", M.ratio("successful_calls", "total_calls"))
+        .select(*columns)
+    )
+
+
 def duration_bucket(duration: F.Column) -> F.Column:
     expr = None
     for bound, label in DURATION_BUCKETS:

@@ -1,11 +1,11 @@
 """The batch report job, the chart-table job and the report round trip.
 
-The batch job reads the record feed with its fixed schema, cleans it once into
-a Parquet table under the work folder (lineage is cut there, so a lost
-executor costs at most a re-read of that table), measures data quality on the
-raw and clean rows while that table is written, and saves the seven standard
-reports as CSV folders. Row counts are observed as rows flow to each writer,
-so no report is computed twice. Any error fails the job.
+The batch job reads the record feed with its fixed schema twice. One pass builds
+every report with few groups by grouping sets and measures data quality on the raw
+and clean rows as they flow by; the other builds the per-caller reports. The seven
+standard reports are saved as CSV folders, and no clean copy of the feed is
+written. Row counts are observed as rows flow to each writer, so no report is
+computed twice. Any error fails the job.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from callscope.operators import charts, quality, ranking, reports
 from callscope.operators.clean import clean_calls
-from callscope.schema import CALL_RECORD_COLUMNS, CLEAN_COLUMNS, REPORT_SCHEMAS, USER_ACTIVITY_SCHEMA
+from callscope.schema import CALL_RECORD_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS, REPORT_SCHEMAS, USER_ACTIVITY_SCHEMA
 from callscope.session import new_work_dir, use_utc
 from callscope.sources import tables
-from callscope.sources.csv_lines import ingest_export_files
+from callscope.sources.csv_lines import ingest_export_files, parse_cdr_lines
 from callscope.sources.reports import read_report, write_report
 from callscope.sources.sinks import read_parquet, write_parquet
 
@@ -44,6 +44,7 @@ class ReportJobResult:
 
     output_dir: str
     row_counts: dict[str, int]
+    call_counts: dict[str, int] = field(default_factory=dict)
     quality_raw: dict[str, int] = field(default_factory=dict)
     quality_clean: dict[str, int] = field(default_factory=dict)
 
@@ -61,44 +62,43 @@ def _quality_metrics(columns: list[str], negative: bool) -> list:
     return metrics
 
 
-def _write_counted(df: DataFrame, path: str, name: str) -> int:
+def _write_counted(df: DataFrame, path: str, name: str) -> tuple[int, int]:
+    """Save a report; returns its rows and the calls they add up to."""
     seen = Observation(f"rows_{name}")
-    write_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    return int(seen.get["rows"])
+    calls = [F.sum(c) for c in ("total_calls", "call_volume") if c in df.columns]
+    write_report(df.observe(seen, F.count(F.lit(1)).alias("rows"), F.coalesce(*calls, F.lit(0)).alias("calls")), path)
+    return int(seen.get["rows"]), int(seen.get["calls"])
 
 
 def run_report_job(spark: SparkSession, data_dir: str | None, output_dir: str,
                    threshold_minutes: float = 120, work_dir: str | None = None,
-                   csv_dir: str | None = None) -> ReportJobResult:
-    """Clean and check the feed under ``data_dir``, or the raw CSV export files
-    under ``csv_dir``, and save the seven reports as
+                   csv_dir: str | None = None, records: DataFrame | None = None) -> ReportJobResult:
+    """Clean and check the feed under ``data_dir``, the raw CSV export files under
+    ``csv_dir`` or the given raw ``records``, and save the seven reports as
     ``<output_dir>/<report>.csv`` folders; a rerun replaces them."""
     use_utc(spark)
     work = work_dir or new_work_dir(spark, "report_job")
     raw_quality = Observation("quality_report_raw")
     clean_quality = Observation("quality_report_clean")
-    records = ingest_export_files(spark, csv_dir) if csv_dir else tables.call_records(spark, data_dir)
+    if records is None:
+        records = ingest_export_files(spark, csv_dir) if csv_dir else tables.call_records(spark, data_dir)
     present = lambda columns, df: [c for c in columns if c in df.columns]
     raw = records.observe(raw_quality, *_quality_metrics(present(CALL_RECORD_COLUMNS, records), negative=True))
     clean = clean_calls(raw)
     clean = clean.observe(clean_quality, *_quality_metrics(present(CLEAN_COLUMNS, clean), negative=False))
-    clean_path = write_parquet(clean, f"{work}/clean_calls")
-    result = ReportJobResult(output_dir, {}, dict(raw_quality.get), dict(clean_quality.get))
+    traffic = read_parquet(spark, write_parquet(reports.traffic_reports(clean), f"{work}/traffic"))  # one row per group
+    result = ReportJobResult(output_dir, {}, {}, dict(raw_quality.get), dict(clean_quality.get))
 
-    stored = read_parquet(spark, clean_path)
-    activity = reports.user_activity(stored).persist(StorageLevel.MEMORY_AND_DISK)
+    activity = reports.user_activity(clean_calls(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         built = {
             "user_activity": activity,
-            "hourly_patterns": reports.hourly_patterns(stored),
-            "operator_performance": reports.operator_performance(stored),
-            "daily_patterns": reports.daily_patterns(stored),
-            "hourly_by_type": reports.hourly_by_type(stored),
             "high_usage_users": ranking.high_usage_users(activity, threshold_minutes),
-            "peak_hours": ranking.peak_hours(stored),
+            **{name: reports.pick_report(traffic, name, REPORT_SCHEMAS[name].fieldNames()) for name in reports.TRAFFIC_REPORTS},
         }
+        built["peak_hours"] = ranking.busiest_first(built["hourly_patterns"].withColumnRenamed("total_calls", "call_volume"))
         for name in REPORT_NAMES:
-            result.row_counts[name] = _write_counted(built[name], report_path(output_dir, name), name)
+            result.row_counts[name], result.call_counts[name] = _write_counted(built[name], report_path(output_dir, name), name)
     finally:
         activity.unpersist()
     return result
@@ -114,6 +114,15 @@ def report_batch_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return manifest(spark, run_report_job(spark, data_dir, out).row_counts)
 
 
+def export_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch job on the CSV export files stored line by line in ``cdr_lines``;
+    returns each report's rows and the calls they add up to."""
+    parsed = parse_cdr_lines(tables.cdr_lines(spark, data_dir)).select(*RAW_COLUMNS)
+    result = run_report_job(spark, None, output_dir or new_work_dir(spark, "export_reports"), records=parsed)
+    rows = [(name, count, result.call_counts[name]) for name, count in result.row_counts.items()]
+    return spark.createDataFrame(rows, "report string, row_count bigint, total_records bigint")
+
+
 def run_chart_job(spark: SparkSession, reports_dir: str, output_dir: str) -> dict[str, int]:
     """Read the saved reports back and save every chart table as
     ``<output_dir>/<chart>.csv``. A missing or unreadable report fails."""
@@ -128,7 +137,7 @@ def run_chart_job(spark: SparkSession, reports_dir: str, output_dir: str) -> dic
         "top_users_by_calls": ranking.top_users_by_calls(activity),
         "top_users_by_duration": ranking.top_users_by_duration(activity),
     }
-    return {name: _write_counted(built[name], report_path(output_dir, name), name)
+    return {name: _write_counted(built[name], report_path(output_dir, name), name)[0]
             for name in CHART_NAMES}
 
 

@@ -19,10 +19,12 @@ A line is one of:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.schema import CSV_HEADER, RAW_COLUMNS, RAW_FIELDS
+from callscope.session import new_work_dir
+from callscope.sources.sinks import read_parquet, write_parquet
 
 # RFC 4180 quoting; every field is read as text and typed afterwards. The parser
 # copies a line that isn't exactly one record of ten fields to its own column.
@@ -124,15 +126,29 @@ def split_file_text(files: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark, path: str) -> DataFrame:
-    """Lines of the raw CSV export files under ``path``, as delivered: one row
-    per line with the file's own name and 1-based line number. Each file is
-    read whole by one task so its line numbers are kept; export files are
-    bounded in size, and files spread over tasks."""
-    files = (
-        spark.read.format("text").option("wholetext", "true").load(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    return split_file_text(files)
+    """Lines of the raw CSV export files under ``path``: one row per line with the
+    file's own name and 1-based line number.
+
+    Large files are read in splits by several tasks. Spark numbers the rows of each
+    task in order, which gives a line's place within its split; the lines of the splits
+    before it in the file are added from a table with one row per split. The lines are
+    written before they are counted, since a second read could be split in other places.
+    A byte-order mark at the start of a file is left out.
+    """
+    base = new_work_dir(spark, "export_lines")
+    write_parquet(
+        spark.read.option("lineSep", "\n").text(path)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"),
+                F.col("value").alias("line")), f"{base}/lines")
+    lines = read_parquet(spark, f"{base}/lines")
+    before = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    write_parquet(
+        lines.groupBy("file_path", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0))), f"{base}/splits")
+    number = F.col("before") + F.col("row") - F.col("first") + 1
+    return (lines.join(read_parquet(spark, f"{base}/splits"), ["file_path", "split"])
+            .select("file_name", number.cast("int").alias("line_no"), "line"))
 
 
 def ingest_export_files(spark, path: str) -> DataFrame:

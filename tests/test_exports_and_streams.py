@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from callscope.operators import ranking, records, reports
 from callscope.operators.clean import clean_calls
 from callscope.schema import CALL_RECORDS_SCHEMA, CSV_HEADER
-from callscope.sources.csv_lines import ingest_export_files, parse_cdr_lines
+from callscope.session import settings
+from callscope.sources.csv_lines import ingest_export_files, parse_cdr_lines, read_export_files
 from callscope.streaming import jobs
 from callscope.streaming.sinks import run_available
 from tests.compare import normalise
@@ -60,6 +61,21 @@ def test_export_files_match_their_lines(spark):
     assert quoted.caller_operator == "Aster Mobile, Ltd" and quoted.cost == 0.02
 
 
+def test_lines_of_large_files_are_numbered_across_splits(spark):
+    """Made-up files of unequal lines, each read by several tasks."""
+    folder = tempfile.mkdtemp(prefix="callscope-large-")
+    expected = set()
+    for k, size in enumerate((30_000, 2, 12_000, 0)):
+        lines = [f"{k}-{i} " + "x" * (i * 7 % 90) + ("\r" if k else "") if i % 11 else "" for i in range(size)]
+        with open(f"{folder}/export-{k}.csv", "w", newline="") as file:
+            file.write("\n".join(lines) + "\n" * (k == 2))
+        expected |= {(f"export-{k}.csv", i, line) for i, line in enumerate(lines, 1)}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000", "spark.sql.files.openCostInBytes": "1000"}):
+        assert spark.read.text(folder).select(F.spark_partition_id()).distinct().count() > 10
+        found = [tuple(r) for r in read_export_files(spark, folder).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_streamed_export_files_restart(spark):
     base = tempfile.mkdtemp(prefix="callscope-stream-exports-")
     landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"

@@ -8,9 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql.types import StructType
 
+from callscope.operators import reports
+from callscope.operators.clean import clean_calls
 from callscope.plans import queries as Q
 from callscope.plans import report_jobs as J
 from callscope.schema import CSV_HEADER, REPORT_SCHEMAS, USER_ACTIVITY_SCHEMA
+from callscope.sources import tables
+from callscope.sources.csv_lines import parse_cdr_lines
 from callscope.sources.reports import read_report, write_report
 from tests.compare import normalise
 
@@ -39,6 +43,22 @@ def test_reports_equal_their_queries(spark, odd_dir, job_run):
         assert parts, name
 
 
+def test_one_pass_reports_equal_their_own(spark, odd_dir):
+    clean = Q.clean_records(spark, odd_dir)
+    traffic = reports.traffic_reports(clean).cache()
+    for name in reports.TRAFFIC_REPORTS:
+        own = getattr(reports, name)(clean)
+        assert rows(reports.pick_report(traffic, name, own.columns)) == rows(own), name
+
+
+def test_reports_from_export_lines(spark, odd_dir):
+    found = {r.report: r for r in J.export_report_job(spark, odd_dir).collect()}
+    clean = clean_calls(parse_cdr_lines(tables.cdr_lines(spark, odd_dir)))
+    assert list(found) == J.REPORT_NAMES
+    assert {r.total_records for name, r in found.items() if name != "high_usage_users"} == {clean.count()}
+    assert found["user_activity"].row_count == reports.user_activity(clean).count()
+
+
 def test_quality_counts_match_queries(spark, odd_dir, job_run):
     result, _ = job_run
     raw = Q.quality_report_raw(spark, odd_dir).first().asDict()
