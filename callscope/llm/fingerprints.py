@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callscope.llm.rows import row_schema
 from callscope.llm.text import hash_spans, mix, text_blocks, word_spans
 from callscope.session import new_work_dir
 
@@ -77,7 +78,7 @@ def add_fingerprints(documents: DataFrame) -> DataFrame:
 
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "fingerprint"]).alias("row"),
                             F.col("text").cast("string").alias("text"))
-    return (rows.mapInArrow(fingerprint, f"row {rows.schema['row'].dataType.simpleString()}, fingerprint string")
+    return (rows.mapInArrow(fingerprint, row_schema(rows, "fingerprint string"))
             .select("row.*", "fingerprint"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm.cuckoo import CuckooFilter
+from callscope.llm.rows import row_schema
 from callscope.llm.text import TO_LOWER, hash_spans, line_spans, text_blocks, word_spans
 
 LEAST_CHARS = 10
@@ -172,6 +173,5 @@ def drop_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:
                              F.col("doc_id").cast("long").alias("own_id"), F.col("text").cast("string").alias("text"))
             .join(keys, F.col("own_id") == F.col("dropped_id"), "left")
             .select("row", "text", F.coalesce("drops", F.array().cast("array<long>")).alias("drops")))
-    kind = rows.schema["row"].dataType.simpleString()
-    return (rows.mapInArrow(rewrite, f"row {kind}, text string, line_counts struct<n_lines: bigint, n_dropped: bigint>")
+    return (rows.mapInArrow(rewrite, row_schema(rows, "text string, line_counts struct<n_lines: bigint, n_dropped: bigint>"))
             .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns], "line_counts"))

@@ -21,7 +21,6 @@ from callscope.session import new_work_dir
 
 MAX_REPEATS = 3
 SLICES = 256
-OFFSETS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -86,14 +85,9 @@ def planned_copies(documents: DataFrame, seed: int = 0, weights: tuple[int, ...]
         crossed = F.floor(offset + (F.col("position") + 1) * share) - F.floor(offset + F.col("position") * share)
         return F.least(crossed, F.lit(MAX_REPEATS)).cast("long")
 
-    draws = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(k)), F.lit(1 << 30)) / float(1 << 30) for k in range(OFFSETS)]
-    taken = placed.groupBy("source").agg(F.first("target").alias("aim"), *[
-        F.sum(F.col("size") * copies(draw)).alias(f"taken_{k}") for k, draw in enumerate(draws)])
-    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("aim")).alias("miss"), draw.alias("offset"))
-                                    for k, draw in enumerate(draws)]))
-    offsets = taken.select(F.col("source").alias("t"), nearest["offset"].alias("offset"))
-    return (placed.join(offsets, F.col("source").eqNullSafe(F.col("t")))
-            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"), *keys))
+    # Documents are laid out by size, so what one offset takes misses the target by little more than the longest document.
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return placed.select("doc_id", "source", "size", "source_size", "target", copies(offset).alias("copies"), *keys)
 
 
 def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

@@ -89,13 +89,16 @@ def read_ranks(folder: str | None = None) -> bytes:
         return b"\n".join([file.read(), *added])
 
 
-def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Cut each text's ids, ``end_id`` after the last, into pieces; a null text is empty. Repeated rows stay apart."""
+def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2, keep_words: bool = True) -> DataFrame:
+    """Cut each text's ids, ``end_id`` after the last, into pieces; a null text is empty. Repeated rows stay apart.
+
+    Python workers remember frequent words for later tasks; without ``keep_words``, their memory is free after each.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one fixed file of about 1 MB
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value)
+        encode = _encoder(shared.value) if keep_words else Encoder(shared.value)
         for batch in batches:
             out: list[tuple] = []
             for doc_id, copy, text in zip(*(batch.column(k) for k in ("doc_id", "copy", "text")), strict=True):
@@ -194,8 +197,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_rows: int = 100_0
     return done
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, capacity: int = 1024) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: bytes, capacity: int = 1024, keep_words: bool = True) -> DataFrame:
     """Tokenise, cut and pack ``documents``: one row a piece. Only doc_id and text are read."""
     path = new_work_dir(documents.sparkSession, "token-pieces")
-    token_pieces(documents, ranks, capacity).write.parquet(path)
+    token_pieces(documents, ranks, capacity, keep_words=keep_words).write.parquet(path)
     return pack_pieces(documents.sparkSession.read.parquet(path), capacity)

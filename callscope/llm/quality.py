@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from callscope.llm.rows import row_schema
 from callscope.llm.text import hash_spans, line_spans, rows_of, text_blocks, window_hashes, word_spans
 from callscope.session import new_work_dir
 
@@ -212,7 +213,7 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: D
                             F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     rows = rows.join(references.select(F.col("lang").alias("own_lang"), "reference"), F.col("lang") == F.col("own_lang"), "left")
     kind = ", ".join([f"{k}: bigint" for k in FIGURES] + [f"{k}: double" for k in DISTANCES])
-    scored = rows.mapInArrow(figures, f"row {rows.schema['row'].dataType.simpleString()}, text string, quality struct<{kind}>")
+    scored = rows.mapInArrow(figures, row_schema(rows, f"text string, quality struct<{kind}>"))
     q = lambda name: F.col(f"quality.{name}")
     failed = (q("n_words") < 20) | (100 * q("n_repeat_words") > 30 * q("n_words"))
     odd = ((q("n_bytes") >= limits.min_chars) & (q("class_distance") > limits.class_distance)

@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents")
     labels = read(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = fold("doc_id", 5) == 0
-    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id").where(~held_out))
+    model = toxicity.train(toxicity.sample_labelled(documents, labels.where(~held_out)))
     return toxicity.score_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity.score").alias("score"),
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),

@@ -31,7 +31,7 @@ WIDTH = 5
 PERCENT = 75
 FREQUENT = 64  # a token of more texts is indexed in pairs
 CLASS_TOKENS = 8  # pairs are formed within classes, one for about so many tokens of a set
-BATCH_TOKENS, BATCH_TEXTS = 1_000_000, 60_000
+BATCH_TOKENS, BATCH_TEXTS = 600_000, 60_000
 TOKEN_BITS = 48
 
 

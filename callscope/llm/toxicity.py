@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.rows import row_schema
 from callscope.llm.text import TO_LOWER, hash_spans, text_blocks, word_spans
+from callscope.session import new_work_dir
 
 FEATURES = 1 << 20
 PREFIXES = (4, 5, 6)  # bytes; inflected forms of a word share them
@@ -94,9 +96,24 @@ def _bags(telling: np.ndarray):
     return bags
 
 
-def train(labelled: DataFrame, sample: int = 20_000, least_documents: int = 4, least_deviation: float = 3.5,
-          steps: int = 250, penalty: float = 1e-4) -> Model:
-    """Fit the weights to about ``sample`` rows of (text, toxic), picked by a hash of the text.
+def sample_labelled(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+    """Texts and labels of about ``sample`` labelled documents, picked by a hash of doc_id.
+
+    They are picked from ``labels`` alone, so that no text moves but theirs, and
+    written once. Rows with a null label or text are left out.
+    """
+    spark = documents.sparkSession
+    known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
+    share = min(1.0, sample / max(1, known.count()))
+    picked = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < int((1 << 30) * share))
+    path = new_work_dir(spark, "labelled-texts")
+    (documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+     .join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic").write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def train(labelled: DataFrame, least_documents: int = 4, least_deviation: float = 3.5, steps: int = 250, penalty: float = 1e-4) -> Model:
+    """Fit the weights to rows of (text, toxic), a sample that fits into memory (see ``sample_labelled``).
 
     Only telling features get a weight: those in ``least_documents`` texts or
     more whose toxic share is ``least_deviation`` standard deviations off the
@@ -109,8 +126,6 @@ def train(labelled: DataFrame, sample: int = 20_000, least_documents: int = 4, l
     weights = np.zeros(FEATURES)
     if not total or not 0 < toxic < total:
         return Model(weights, 20.0 if toxic else -20.0)
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample / total))
-    rows = rows.where(picked).limit(2 * sample) if total > sample else rows
     share = toxic / total
     counts = (rows.mapInArrow(_feature_counts, "feature long, n long, n_toxic long").groupBy("feature")
               .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where(F.col("n") >= least_documents)
@@ -182,5 +197,5 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "toxicity"]).alias("row"),
                             F.col("text").cast("string").alias("text"))
     kind = "struct<score: double, start: bigint, end: bigint, worst: double>"
-    return (rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, toxicity {kind}")
+    return (rows.mapInArrow(score, row_schema(rows, f"toxicity {kind}"))
             .select("row.*", "toxicity"))

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -149,6 +150,25 @@ def test_main_text():
     assert [html.main_text(x) for x in (None, "", "<p></p>", "a < b")] == ["", "", "", "a < b"]
 
 
+def test_layouts_named_for_their_boilerplate_keep_the_text():
+    """Made-up pages whose wrappers carry words such as sidebar or comments, or are a form."""
+    part = lambda k: f"Part {k} of the story is told here in many words. " * 5
+    story = f"<h1>Title</h1><p>{part(1)}</p><p>{part(2)}</p>"
+    full = f"Title {part(1).strip()} {part(2).strip()}"
+    side = f"<div class='sidebar'><p>{part(3)}</p></div><ul class='share-links'><li>{part(4)}</li></ul>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div class='post comments-open'>", "</div>"), ("<form action='/'>", "</form>")):
+        assert html.main_text(f"<body>{start}<article>{story}</article>{side}{end}</body>") == full
+    titled = f"<article><div class='article-header'><h1>Title</h1></div><p>{part(1)}</p><p>{part(2)}</p></article>"
+    assert html.main_text(f"<body>{titled}{side}</body>") == full
+
+
+@pytest.mark.parametrize("junk", ["<b ", '<b "', "<![CDATA[ x ", "<!x ", "<div><p></i></b>", "<div class='a-sidebar'>"])
+def test_broken_pages_take_time_in_proportion(junk):
+    started = time.process_time()
+    html.main_text(junk * (1_000_000 // len(junk)))
+    assert time.process_time() - started < 5
+
+
 def test_article_elements_only_refine_the_ends():
     """Made-up pages: a story beside teaser cards, and one dealt over several elements."""
     part = lambda k: f"Part {k} of the story is told here in many words. " * 5
