@@ -7,6 +7,9 @@ shared work folder, so that a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +19,36 @@ from callscope.session import new_work_dir
 from callscope.sources.tables import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Hand a stage its documents with all other columns renamed, so that none clashes with the stage's own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        plain = [c if c in USED else f"other_{k}" for k, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*plain), data_dir).select(*plain).toDF(*docs.columns)
+    return run_stage
+
+
+@keeps_columns
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; null and empty texts do, repeated rows are judged alike."""
     return quality.score_quality(docs).where("quality.kept").select(*docs.columns)
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave each repeated line only in the first document that holds it."""
     repeated = lines.LineIndex(spark, new_work_dir(spark, "lines")).add(docs)
-    kept = lines.drop_lines(docs, repeated).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns)
+    kept = lines.drop_lines(docs, repeated)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts: that of the smallest doc_id."""
+    """Keep one row of each group of similar texts: that of the smallest doc_id, null last. Texts without words all stay."""
     keyed = with_row_keys(docs)
     groups = similarity.similar_groups(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).select(
         F.col("doc_id").alias("member"), "component_id")
@@ -39,14 +58,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return keyed.join(kept, F.col(ROW_KEY) == F.col("first"), "left_semi").select(*docs.columns)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents as often as their source's weight asks."""
+    """Take documents as often as their source's weight asks. Repeated rows each count; a null source is one, too."""
     return mixing.mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1,024."""
-    return packing.pack_documents(docs, packing.read_ranks())
+    """Pack the documents' tokens into sequences of 1,024; an empty or null text is its end token alone."""
+    return packing.pack_documents(docs, packing.read_ranks(), keep_words=False)
 
 
 STAGES = [
