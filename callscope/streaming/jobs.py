@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.functions import measures as M
-from callscope.operators import records, reports
+from callscope.operators import records, reports, silence
 from callscope.operators.clean import clean_calls
 from callscope.schema import (CALL_RECORDS_SCHEMA, HOURLY_PATTERNS_SCHEMA,
                               OPERATOR_PERFORMANCE_SCHEMA, USER_ACTIVITY_SCHEMA)
@@ -125,6 +125,32 @@ def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select("caller_number")
 
 
+def start_silent_carrier_alerts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                                prefixes: DataFrame, limit_minutes: float = 60) -> StreamingQuery:
+    """Alert when a carrier's records stop arriving for longer than the limit.
+
+    Each batch reads the few rows of state that the batch before left in the table and
+    writes its alerts with the new state in one step, so a replayed batch gives the same
+    alerts once. A silence is reported as soon as other records show that the limit has
+    passed, not when the carrier returns.
+    """
+    use_utc(spark)
+    arrivals = silence.carrier_arrivals(sources.record_stream(spark, landing_dir), prefixes)
+
+    def new_silences(batch: DataFrame, epoch: int) -> DataFrame:
+        before = f"{table_dir}/{sinks.EPOCH}={epoch - 1}"
+        state = (spark.read.schema(silence.STATE).parquet(before) if sinks.table_exists(spark, before)
+                 else spark.createDataFrame([], silence.STATE))
+        return silence.find_silences(batch, state, limit_minutes)
+
+    return sinks.per_epoch_batches(arrivals, table_dir, checkpoint_dir, new_silences, "append")
+
+
+def read_silent_carrier_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    rows = read_epoch_table(spark, table_dir, T.StructType.fromDDL(silence.STATE))
+    return rows.where("silent_since is not null").select("carrier", "silent_since")
+
+
 def read_epoch_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     if not sinks.table_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
