@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from callscope.session import new_work_dir
 
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 6 << 20
 MAX_BUCKETS = 100_000  # more are refused by default
 
 
