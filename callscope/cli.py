@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from callscope.plans import analytics, generate, ingest, maintenance, notebook, queries, report_jobs, trusted
+from callscope.plans import analytics, daily_load, generate, ingest, maintenance, notebook, queries, report_jobs, trusted
 from callscope.session import make_session
 from callscope.streaming import jobs
 from callscope.streaming.sinks import run_available
@@ -33,7 +33,7 @@ STREAM_JOBS = {
     "high-usage-alerts": jobs.start_high_usage_alerts,
     "event-windows": jobs.start_event_windows,
 }
-QUERY_MODULES = [queries, maintenance, ingest, analytics, generate, notebook, report_jobs, trusted]
+QUERY_MODULES = [queries, maintenance, ingest, analytics, generate, notebook, report_jobs, trusted, daily_load]
 
 
 def find_query(name: str):

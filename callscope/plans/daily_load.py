@@ -88,14 +88,14 @@ def load_deliveries(spark: SparkSession, deliveries: DataFrame, prefixes: DataFr
     finally:
         new.unpersist()
     save(caller_days(calls), "caller_days", "call_date")
-    changed = [row.call_date for row in calls.select("call_date").distinct().collect()]
+    changed = dict(map(tuple, calls.groupBy("call_date").count().collect()))
     if changed:
         dates = F.col("call_date").isin([d for d in changed if d is not None])
         stored = read_stored(spark, f"{table_dir}/caller_days", CALLER_DAYS_SCHEMA).where(
             dates | F.col("call_date").isNull() if None in changed else dates)
         (daily_totals(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("call_date").parquet(f"{table_dir}/daily_totals"))
-    counts = {"delivered": deliveries.count(), "new_records": ids.count(), "loaded": calls.count(),
+    counts = {"delivered": deliveries.count(), "new_records": ids.count(), "loaded": sum(changed.values()),
               "changed_dates": sum(d is not None for d in changed)}
     save(spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()]), "loads")
 
