@@ -73,7 +73,7 @@ class LineIndex:
 
     def _read(self, table: str, schema: str, changes: int) -> DataFrame:
         """A table's rows from the first so many changes, with the change's number."""
-        rows = self.spark.createDataFrame([], f"{schema}, change int")
+        rows = self.spark.createDataFrame([], f"{schema}, change int").where("false")  # leaves the plan
         for number in range(changes):
             part = self.spark.read.schema(schema).parquet(f"{self.folder}/{number}/{table}")
             rows = rows.unionByName(part.withColumn("change", F.lit(number)))
@@ -84,11 +84,14 @@ class LineIndex:
         rows = self._read("filters", FILTERS, self.changes).where("filters is not null")
         return rows.groupBy("shard").agg(F.max_by("filters", "change").alias("filters"))
 
+    def held_lines(self, keys: DataFrame, changes: int) -> DataFrame:
+        """Which documents hold these keys after so many changes: rows (key, doc_id)."""
+        return (self._read("references", REFERENCES, changes).join(keys, "key", "left_semi").groupBy("key", "doc_id")
+                .agg(F.sum("sign").alias("count")).where("count > 0").select("key", "doc_id"))
+
     def holders(self, keys: DataFrame, changes: int | None = None) -> DataFrame:
         """Number of documents and the smallest doc_id that hold each of these keys now; keys no one holds are absent."""
-        references = self._read("references", REFERENCES, self.changes if changes is None else changes)
-        held = (references.join(keys, "key", "left_semi").groupBy("key", "doc_id")
-                .agg(F.sum("sign").alias("count")).where("count > 0"))
+        held = self.held_lines(keys, self.changes if changes is None else changes)
         return held.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
 
     def _change(self, keys: DataFrame, remove: bool) -> DataFrame:
@@ -121,23 +124,34 @@ class LineIndex:
         return self.spark.read.schema(FILTERS).parquet(path).where("key is not null").select("key")
 
     def add(self, documents: DataFrame) -> DataFrame:
-        """Add documents. Returns their repeated lines (key, doc_id): those a smaller doc_id holds too."""
+        """Add documents. Returns repeated lines (key, doc_id), those a smaller doc_id holds too.
+
+        They may lie in documents of earlier changes, which lose a line once a
+        smaller doc_id brings it.
+        """
         path = f"{self.folder}/{self.changes}/references"
         document_lines(documents).withColumn("sign", F.lit(1)).write.parquet(path)
         lines = self.spark.read.schema(REFERENCES).parquet(path)
         suspects = self._change(lines.groupBy("key").agg(F.count("*").alias("documents")), remove=False)
         self.changes += 1
         repeated = self.holders(suspects).where("documents > 1")
-        return lines.join(repeated, "key").where("doc_id > first_doc").select("key", "doc_id").distinct()
+        stored = lines.select("key", "doc_id").unionByName(self.held_lines(suspects, self.changes - 1))
+        return stored.join(repeated, "key").where("doc_id > first_doc").select("key", "doc_id").distinct()
+
+    def delete(self, documents: DataFrame) -> DataFrame:
+        """Take documents that were added before out again, by their doc_id and text.
 
-    def delete(self, documents: DataFrame) -> None:
-        """Take documents that were added before out again, by their doc_id and text."""
+        Returns the lines to restore (key, doc_id): those whose first document went,
+        with the next one that holds them.
+        """
         path = f"{self.folder}/{self.changes}/references"
         document_lines(documents).withColumn("sign", F.lit(-1)).write.parquet(path)
         keys = self.spark.read.schema(REFERENCES).parquet(path).select("key").distinct()
         held = self.holders(keys, self.changes + 1)
         self._change(keys.join(held, "key", "left_anti").withColumn("documents", F.lit(1)), remove=True)
+        before = self.holders(keys, self.changes).select("key", F.col("first_doc").alias("gone"))
         self.changes += 1
+        return held.join(before, "key").where("gone < first_doc").select("key", F.col("first_doc").alias("doc_id"))
 
 
 def drop_lines(documents: DataFrame, repeated: DataFrame) -> DataFrame:

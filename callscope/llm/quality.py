@@ -3,8 +3,11 @@
 Each text's histograms of character classes and of common words are compared
 with references for its language by Jensen-Shannon distance. The references are
 counted over all documents: a common word is one of a language's most frequent
-words. Texts too short for a stable histogram (the minimum length guards), and
-those of a language with too few words for a reference, pass that comparison; basic rules on length and repetition apply to every text.
+words. A text that stands about as far from its reference as one without any
+common word is no prose of that language, however ordinary its letters are.
+Texts too short for a stable histogram (the minimum length guards), and those of a
+language with too few words for a reference, pass that comparison; basic rules on
+length and repetition apply to every text.
 """
 
 from __future__ import annotations
@@ -37,7 +40,11 @@ IS_SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 class Limits:
     """Thresholds of the rules.
 
-    A histogram comparison needs ``min_chars`` bytes or ``min_words`` words.
+    A histogram comparison needs ``min_chars`` bytes or ``min_words`` words. From
+    ``steady_words`` words on, chance no longer explains a distance above ``bare_share``
+    of ``bare_distance``, that of a text without common words. Languages where it is
+    below ``least_bare_distance`` have too few common words to tell, such as those
+    written without spaces.
     ``reference_words`` is the number of words a language needs for a reference.
     """
 
@@ -47,6 +54,9 @@ class Limits:
     min_words: int = 60
     class_distance: float = 0.28
     word_distance: float = 0.42
+    steady_words: int = 120
+    bare_share: float = 0.9
+    least_bare_distance: float = 0.35
 
 
 def _lang(batch: pa.RecordBatch) -> pa.Array:
@@ -148,7 +158,7 @@ def _text_figures(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, refe
     np.add.at(depth, twice, 1)
     np.add.at(depth, twice + 8, -1)
 
-    class_distance, word_distance = np.full(rows_n, np.nan), np.full(rows_n, np.nan)
+    class_distance, word_distance, bare_distance = np.full((3, rows_n), np.nan)
     for lang, (shares, common, word_shares) in references.items():
         own = langs == lang
         if not own.any():
@@ -158,6 +168,7 @@ def _text_figures(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, refe
         histogram = np.bincount(rows * (len(common) + 1) + place, minlength=rows_n * (len(common) + 1))
         class_distance[own] = js_distance(classes[own], shares)
         word_distance[own] = js_distance(histogram.reshape(rows_n, -1)[own], word_shares)
+        bare_distance[own] = js_distance(np.eye(len(word_shares))[-1:], word_shares)
     return {
         "n_words": n_words,
         "word_chars": count(characters & (BYTE_CLASS[data] != 5) & ~np.isin(data, (10, 13))),
@@ -167,6 +178,7 @@ def _text_figures(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, refe
         "n_bytes": np.diff(offsets),
         "class_distance": class_distance,
         "word_distance": word_distance,
+        "bare_distance": bare_distance,
     }
 
 
@@ -181,7 +193,7 @@ def _repeats(hashes: np.ndarray, rows: np.ndarray, first: bool) -> np.ndarray:
 
 
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes"]
-DISTANCES = ["class_distance", "word_distance"]
+DISTANCES = ["class_distance", "word_distance", "bare_distance"]
 
 
 def score_quality(documents: DataFrame, limits: Limits = Limits(), references: DataFrame | None = None) -> DataFrame:
@@ -217,6 +229,8 @@ def score_quality(documents: DataFrame, limits: Limits = Limits(), references: D
     q = lambda name: F.col(f"quality.{name}")
     failed = (q("n_words") < 20) | (100 * q("n_repeat_words") > 30 * q("n_words"))
     odd = ((q("n_bytes") >= limits.min_chars) & (q("class_distance") > limits.class_distance)
-           | (q("n_words") >= limits.min_words) & (q("word_distance") > limits.word_distance))
+           | (q("n_words") >= limits.min_words) & (q("word_distance") > limits.word_distance)
+           | (q("n_words") >= limits.steady_words) & (q("bare_distance") >= limits.least_bare_distance)
+           & (q("word_distance") > limits.bare_share * q("bare_distance")))
     return scored.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in kept],
                          F.struct("quality.*", failed.alias("base_failed"), (~failed & ~F.coalesce(odd, F.lit(False))).alias("kept")).alias("quality"))

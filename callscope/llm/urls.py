@@ -2,7 +2,9 @@
 
 Listed rules (a host and a path prefix, allow or block) judge the URLs they fit.
 Those verdicts are the labels from which frequent-pattern growth mines
-combinations of URL tokens that point to blocked pages. Rules with enough
+combinations of URL tokens that point to blocked pages. Tokens that only occur
+together, such as the keys of a tracking link, are mined as one item, since their
+subsets would double with every token. Rules with enough
 support and confidence are kept in an inverted index from token to rule, and a
 URL that no listed rule fits is blocked when it holds all tokens of a mined one.
 """
@@ -14,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from callscope.llm.text import LOWER, UPPER
 
@@ -53,6 +56,19 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
                                      tagged("query=", F.split(keys, "&"))))
 
 
+def joint_tokens(urls: DataFrame, support: float) -> DataFrame:
+    """Frequent tokens (token, item): those found in exactly the same URLs share an item, the smallest of them.
+
+    ``urls`` holds distinct texts ``url`` with arrays ``tokens``. Sets of URLs are
+    compared by their size and two 64-bit hashes.
+    """
+    least = F.ceil(F.lit(support) * F.lit(urls.count()))
+    places = (urls.select("url", F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("url")).alias("one"),
+                   F.bit_xor(F.xxhash64("url", F.lit(1))).alias("two")).where(F.col("n") >= least))
+    return places.withColumn("item", F.min("token").over(Window.partitionBy("n", "one", "two"))).select("token", "item")
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.9) -> DataFrame:
     """Token sets that point to blocked URLs: rule_id, tokens, confidence, support.
 
@@ -85,10 +101,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], support: floa
             .agg(F.count("*").alias("n")).select("url", "n", host.alias("host"), path.alias("path")))
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     urls = urls.withColumn("verdict", verdict).withColumn("tokens", url_tokens(F.col("url"), F.col("host"), F.col("path")))
-    mined = mine_rules(urls.where("verdict is not null"), support, confidence)
-    index = mined.select("rule_id", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
+    labelled = urls.where("verdict is not null")
+    items = joint_tokens(labelled, support)
+    baskets = (labelled.select("url", "verdict", F.explode_outer("tokens").alias("token")).join(items, "token", "left")
+               .groupBy("url", "verdict").agg(F.collect_set("item").alias("tokens")))
+    mined = mine_rules(baskets, support, confidence)
+    index = mined.select("rule_id", F.size("tokens").alias("needed"), F.explode("tokens").alias("item")).join(items, "item")
     blocked = (urls.where("verdict is null").select("url", F.explode("tokens").alias("token")).join(index, "token")
-               .groupBy("url", "rule_id").agg(F.count("*").alias("held"), F.first("needed").alias("needed"))
+               .groupBy("url", "rule_id").agg(F.count_distinct("item").alias("held"), F.first("needed").alias("needed"))
                .where("held = needed").select(F.col("url").alias("blocked_url")).distinct())
     columns = [F.col(f"`{c}`") for c in pages.columns if c != "url_filter"]
     rule, verdict = listed_rule(host, path, rules)

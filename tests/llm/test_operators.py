@@ -87,6 +87,19 @@ def test_divergent_texts_are_rejected(spark):
     assert all(kept[i] for i in range(60)) and not kept[60] and not kept[61]
 
 
+def test_random_letters_are_rejected(spark):
+    rng = random.Random(5)
+    usual = [f"{a}{b}" for a in "aeiou" for b in "nrst"]
+    word = lambda n=0: "".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9)))
+    # Texts made up for this test: a third of the words of prose are usual ones, gibberish has none.
+    prose = [" ".join(rng.choice(usual) if rng.random() < 0.3 else word() for _ in range(300)) for _ in range(60)]
+    gibberish = [" ".join(word() + "x" for _ in range(300)) for _ in range(3)]
+    rows = [(i, t, "en") for i, t in enumerate(prose + gibberish)]
+    kept = {r.doc_id: r.kept for r in quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+            .select("doc_id", "quality.kept").collect()}
+    assert kept == {i: i < len(prose) for i, _, _ in rows}
+
+
 def test_texts_of_rare_languages_are_kept(spark):
     """Made-up prose: much in Latin letters, some in Greek ones, a single text in Cyrillic ones."""
     rng = random.Random(3)
@@ -291,6 +304,18 @@ def similar_by_brute_force(texts):
     return {i: (len(sets[i]), min(groups[i])) for i in texts}
 
 
+def test_long_shared_queries_are_one_item(spark):
+    """Made-up URLs."""
+    keys = [f"utm{k}" for k in range(40)]
+    query = "&".join(f"{k}=1" for k in keys)
+    urls_ = [f"http://ads.bad.org/{i}?{query}" for i in range(60)] + [f"http://good.org/page{i}" for i in range(60)]
+    judged = ["http://else.net/a?utm7=2", "http://else.net/a?other=2"]
+    rows = list(enumerate(urls_ + judged))
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), [("bad.org/", "block"), ("good.org/", "allow")])
+    verdicts = {r.url: r.verdict for r in found.select("url", "url_filter.verdict").collect()}
+    assert [verdicts[u] for u in judged] == ["block", "allow"]
+
+
 @pytest.mark.parametrize("frequent", [64, 2])
 def test_similar_groups(documents, texts, nothing, monkeypatch, frequent):
     monkeypatch.setattr(similarity, "FREQUENT", frequent)
@@ -372,6 +397,19 @@ def test_line_dedup_is_reversible(spark, documents, texts, nothing):
     assert index.add(nothing).count() == 0
 
 
+def test_lines_move_between_changes(spark):
+    make = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string")
+    found = lambda change: {(r.key, r.doc_id) for r in change.collect()}
+    line, other = "a line that is shared", "another line of text"
+    index = lines.LineIndex(spark, new_work_dir(spark, "lines"))
+    assert not found(index.add(make((5, line), (9, other))))
+    dropped = found(index.add(make((2, f"{line}\n{other}"), (7, line))))
+    assert sorted(i for _, i in dropped) == [5, 7, 9]
+    restored = found(index.delete(make((2, f"{line}\n{other}"))))
+    assert sorted(i for _, i in restored) == [5, 9] and restored < dropped
+    assert not found(index.delete(make((7, line))))
+
+
 def test_cuckoo_filter():
     rng = np.random.default_rng(6)
     keys, others = rng.integers(0, 2**63, 20_000).astype(np.uint64), rng.integers(0, 2**63, 20_000).astype(np.uint64)
