@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callscope.session import new_work_dir
+
 HORIZON_HOURS = 168
 RECENT_HOURS = (24, 72, 168, 336)
 FEATURES = ["log_idle", "log_calls", "log_days", *[f"log_calls_{h}h" for h in RECENT_HOURS]]
@@ -57,4 +59,7 @@ def inactivity_risk(clean: DataFrame) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="silent", regParam=0.001, maxIter=50),
     ]).fit(known)
-    return model.transform(now).select("caller_number", vector_to_array("probability")[1].alias("inactivity_risk"))
+    # A fitted regression keeps its session, which tasks cannot get once it has observed metrics; a loaded one does not.
+    path = new_work_dir(clean.sparkSession, "inactivity-model")
+    model.save(path)
+    return PipelineModel.load(path).transform(now).select("caller_number", vector_to_array("probability")[1].alias("inactivity_risk"))

@@ -10,6 +10,7 @@ import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from callscope.operators import callbacks, capacity, retention, sketches
@@ -174,6 +175,19 @@ def test_inactivity_risk_of_short_histories(spark):
     assert retention.inactivity_risk(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_inactivity_risk_after_observed_metrics(spark):
+    """A session that has observed metrics scores callers as any other does."""
+    observation = Observation()
+    spark.range(3).observe(observation, F.count(F.lit(1)).alias("n")).collect()
+    assert observation.get == {"n": 3}
+    end = dt.datetime(2026, 3, 20)
+    rows = [(str(k), end - dt.timedelta(days=day)) for k in range(20) for day in ([0, 8] if k % 2 else [8 + k / 4])]
+    risk = {r.caller_number: r.inactivity_risk
+            for r in retention.inactivity_risk(spark.createDataFrame(rows, "caller_number string, timestamp timestamp")).collect()}
+    assert risk.keys() == {str(k) for k in range(20)}
+    assert risk["18"] > risk["1"]
+
+
 def test_active_callers(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="callscope-sketches-"), "daily")
     found = {r.call_date: r for r in trusted.active_callers_by_date(spark, sf001, path).collect()}
