@@ -7,12 +7,16 @@ import os
 import random
 import re
 
+import numpy as np
+import psutil
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callscope.llm import alignment, phrases, word_encoding
+from callscope.llm.text import tidy, tidy_batches
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 COLUMNS = "doc_id long, text string, lang string, block string, ids string, groups string, word string"
@@ -181,3 +185,20 @@ def test_digests(spark, texts, documents, tmp_path):
     encoded = queries.encoded_texts(spark, str(tmp_path))
     assert encoded.dtypes == [("doc_id", "bigint"), ("n_tokens", "bigint"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
     assert encoded.where("decoded_sha256 is null or ids_sha256 is null").count() == 0
+
+
+def test_functions_for_tasks_give_their_memory_back():
+    """Small arrays below one that stays would otherwise keep their memory until the process ends."""
+    kept = []
+
+    def fill(rows):
+        arrays = [np.ones(500) for _ in range(50_000)]
+        kept.append(arrays[-1])
+        return rows
+
+    used = psutil.Process().memory_info
+    batch = pa.RecordBatch.from_pydict({"n": [1]})
+    before = used().rss
+    assert list(tidy_batches(lambda batches: map(fill, batches))([batch, batch])) == [batch, batch]
+    assert tidy(fill)(batch) == batch
+    assert used().rss < before + 50_000_000
