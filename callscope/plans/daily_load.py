@@ -80,8 +80,7 @@ def load_deliveries(spark: SparkSession, deliveries: DataFrame, prefixes: DataFr
         return spark.read.schema(rows.schema).parquet(path)
 
     known = read_stored(spark, f"{table_dir}/known_records", KNOWN_SCHEMA).where(F.col(LOAD) < F.lit(date))
-    first = dedup_call_records(deliveries)
-    new = first.join(already_written(known, first, "record_id"), "record_id", "left_anti").persist()
+    new = dedup_call_records(deliveries).join(already_written(known, deliveries, "record_id"), "record_id", "left_anti").persist()
     try:
         ids = save(new.select("record_id"), "known_records")
         calls = save(clean_calls(conform.conform_records(new, prefixes)), "calls")
@@ -111,13 +110,20 @@ def traffic_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def daily_incremental_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Load every date of arrival that ``table_dir`` does not hold yet; one row for each load."""
+    """Load every date of arrival that ``table_dir`` does not hold yet; one row for each load.
+
+    The feed is dealt out by date once, so that a load reads no other date's deliveries.
+    """
     use_utc(spark)
-    base = table_dir or new_work_dir(spark, "daily_load")
+    base, landing = table_dir or new_work_dir(spark, "daily_load"), new_work_dir(spark, "deliveries")
     records, prefixes = tables.call_records(spark, data_dir), tables.number_prefixes(spark, data_dir)
-    arrived = F.col("received_at")
-    for (date,) in records.select(F.to_date(arrived).alias(LOAD)).distinct().orderBy(LOAD).collect():
-        start = dt.datetime.combine(date, dt.time(), dt.timezone.utc)
-        day = records.where((arrived >= F.lit(start)) & (arrived < F.lit(start + dt.timedelta(days=1))))
-        load_deliveries(spark, day, prefixes, base, date)
+    arrived = records.withColumn(LOAD, F.to_date("received_at"))
+    finished = {date for (date,) in read_stored(spark, f"{base}/loads", LOADS_SCHEMA).select(LOAD).collect()}
+    dates = [date for (date,) in arrived.select(LOAD).distinct().orderBy(LOAD).collect() if date not in finished]
+    if None in dates:
+        raise ValueError("records without a time of arrival belong to no load")
+    if dates:
+        arrived.where(F.col(LOAD).isin(dates)).hint("rebalance", LOAD).write.partitionBy(LOAD).parquet(landing)
+    for date in dates:
+        load_deliveries(spark, spark.read.schema(records.schema).parquet(f"{landing}/{LOAD}={date}"), prefixes, base, date)
     return read_stored(spark, f"{base}/loads", LOADS_SCHEMA)

@@ -80,6 +80,20 @@ def test_loads_repeat_restart_and_keep_their_order(spark, tmp_path):
         load(monday, day - dt.timedelta(days=1))
 
 
+def test_each_load_reads_only_its_own_deliveries(spark, tmp_path, monkeypatch):
+    schema = tables.TABLE_SCHEMAS["call_records"]
+    day = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    made = [{**dict.fromkeys(schema.names), "record_id": i, "received_at": day + dt.timedelta(days=i % 3)} for i in range(9)]
+    spark.createDataFrame(made, schema).coalesce(1).write.parquet(str(tmp_path / "call_records.parquet"))
+    spark.createDataFrame([], tables.NUMBER_PREFIXES_SCHEMA).write.parquet(str(tmp_path / "number_prefixes.parquet"))
+    read = {}
+    monkeypatch.setattr(daily_load, "load_deliveries", lambda spark, deliveries, prefixes, base, date: read.update(
+        {date: ({r.record_id for r in deliveries.collect()}, set(deliveries.inputFiles()))}))
+    daily_load.daily_incremental_load(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert {date: ids for date, (ids, _) in read.items()} == {(day + dt.timedelta(days=k)).date(): {k, k + 3, k + 6} for k in range(3)}
+    assert len(set.union(*(files for _, files in read.values()))) == sum(len(files) for _, files in read.values())
+
+
 def test_pseudonyms_are_keyed_hashes(spark):
     numbers = ["6000000100", "", "é +1", None, "x" * 200]
     for secret in ("made up for this test", "long " * 40):
