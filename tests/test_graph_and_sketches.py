@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callscope.operators import graph
 from callscope.plans import queries as Q
@@ -74,6 +75,17 @@ def test_components_on_a_long_chain(spark):
     assert got["x1"] == got["x2"] == "x1" and got["x3"] == "x3"
 
 
+def test_edges_of_a_hot_number_stay_in_their_tasks(spark):
+    # Made-up rows: one number has 800 of them, dealt over 8 partitions; 20 others have one each.
+    rows = spark.range(820, numPartitions=8).select(
+        F.when(F.col("id") < 800, "hot").otherwise(F.concat(F.lit("n"), "id")).alias("u"), "id")
+    low = rows.groupBy("u").agg(F.min("id").alias("m"), F.count(F.lit(1)).alias("degree"))
+    joined = graph._join_lowest(rows, low, size=820, hot_rows=100).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r.u, r.id, r.m) for r in joined) == sorted(
+        [("hot", i, 0) for i in range(800)] + [(f"n{i}", i, i) for i in range(800, 820)])
+    assert max(Counter(r.part for r in joined if r.u == "hot").values()) <= 103
+
+
 def brute_pagerank(pairs, damping=0.85):
     nodes = sorted({n for p in pairs for n in p})
     index = {n: i for i, n in enumerate(nodes)}
