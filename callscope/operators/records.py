@@ -13,12 +13,15 @@ def dedup_call_records(records: DataFrame, keep: dict[str, F.Column] | None = No
     """One row per ``record_id``: the delivery with the smallest ``received_at``.
 
     Rows with equal record_id and received_at are identical, so the arg-min of
-    a (received_at, row) struct is exact. The aggregation has a map-side phase:
-    copies landing in the same task are merged before the shuffle. Running it
+    a (received_at, row) struct is exact. The aggregation sorts whole records,
+    so stored ones are dealt out by record id first: a task sorts one adaptively
+    sized partition, not all that it read of the input. Running it
     on its own output changes nothing. ``keep`` adds further aggregates per
     record id, as named columns after the record's own.
     """
     keep = keep or {}
+    if not records.isStreaming:
+        records = records.repartition("record_id")
     others = [c for c in CALL_RECORD_COLUMNS if c not in ("record_id", "received_at")]
     first = F.min(F.struct("received_at", *others)).alias("first")
     return (

@@ -206,3 +206,13 @@ def test_stream_event_windows_drop_late_records(spark):
         ("10:00", "10:15", 2, 1, 1, 0, 1, 30),
         ("10:15", "10:30", 1, 0, 0, 1, 1, 50),
     ]
+
+
+def test_dedup_sorts_records_only_after_dealing_them_out(spark):
+    # Two made-up deliveries of one record; whole splits of the input must not be sorted.
+    row = {f: None for f in CALL_RECORDS_SCHEMA.fieldNames()}
+    late, early = ({**row, "record_id": 1, "received_at": dt.datetime(2024, 1, day)} for day in (2, 1))
+    first = records.dedup_call_records(spark.createDataFrame([late, early], CALL_RECORDS_SCHEMA))
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "SortAggregate" not in plan[plan.rindex("Exchange"):]
+    assert [r.received_at for r in first.collect()] == [early["received_at"]]
