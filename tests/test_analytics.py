@@ -118,3 +118,17 @@ def test_generator_is_reproducible_and_in_range(spark):
     assert 0.77 < answered < 0.83
     rated = {r.record_id: r.rated_cost for r in rate_calls(a).collect()}
     assert all(rated[r.record_id] == r.cost for r in rows)
+
+
+def test_features_are_counted_over_small_splits(spark, sf0001, monkeypatch):
+    split = "spark.sql.files.maxPartitionBytes"
+    usual, frame, seen = spark.conf.get(split), type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, eager=True):
+        seen.append((spark.conf.get(split), eager))
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    assert analytics._features(spark, sf0001).count() > 0
+    assert seen == [("32m", True)] and spark.conf.get(split) == usual
