@@ -181,3 +181,11 @@ def test_pagerank_with_a_hot_source(spark):
     assert set(got) == set(expected)
     for node, value in expected.items():
         assert got[node] == pytest.approx(value, rel=1e-8, abs=1e-13)
+
+
+def test_pagerank_settles_in_few_rounds(spark):
+    # Made-up calls in which every number calls others, so that no score leaks away.
+    pairs = sorted({(f"n{i:02d}", f"n{(i * i * k + 7 * k + i) % 60:02d}") for i in range(60) for k in range(1, 9)})
+    df = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src string, dst string, calls long")
+    ranks = graph.pagerank(graph.graph_nodes(df), graph.graph_edges(df), max_rounds=50)
+    assert {r.number: r.pagerank for r in ranks.collect()} == pytest.approx(brute_pagerank(pairs), rel=1e-8)
