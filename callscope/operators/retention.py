@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.session import new_work_dir
-
 HORIZON_HOURS = 168
 RECENT_HOURS = (24, 72, 168, 336)
 FEATURES = ["log_idle", "log_calls", "log_days", *[f"log_calls_{h}h" for h in RECENT_HOURS]]
@@ -34,6 +31,19 @@ def activity_before(calls: DataFrame, cut: datetime) -> DataFrame:
         *[F.log1p(F.count_if(F.col("ago") < h)).alias(f"log_calls_{h}h") for h in RECENT_HOURS])
 
 
+def _probability(scaler: StandardScalerModel, regression: LogisticRegressionModel) -> Column:
+    """The regression's probability as an expression of the features.
+
+    Tasks then need numbers only. A fitted model can hold on to its session, which can't be sent to them.
+    """
+    margin = F.lit(regression.intercept)
+    fitted = [v.toArray().tolist() for v in (scaler.mean, scaler.std, regression.coefficients)]
+    for name, mean, deviation, weight in zip(FEATURES, *fitted, strict=True):
+        if deviation:  # a feature that never varied tells nothing
+            margin += (F.col(name) - mean) / deviation * weight
+    return 1 / (1 + F.exp(-margin))
+
+
 def inactivity_risk(clean: DataFrame) -> DataFrame:
     """Each caller's probability of placing no calls in the week after the last record.
 
@@ -54,12 +64,9 @@ def inactivity_risk(clean: DataFrame) -> DataFrame:
     now = activity_before(calls, end)
     if share in (None, 0.0, 1.0):
         return now.select("caller_number", F.lit(0.5 if share is None else share).alias("inactivity_risk"))
-    model = Pipeline(stages=[
+    _, scaler, regression = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="silent", regParam=0.001, maxIter=50),
-    ]).fit(known)
-    # A fitted regression keeps its session, which tasks cannot get once it has observed metrics; a loaded one does not.
-    path = new_work_dir(clean.sparkSession, "inactivity-model")
-    model.save(path)
-    return PipelineModel.load(path).transform(now).select("caller_number", vector_to_array("probability")[1].alias("inactivity_risk"))
+    ]).fit(known).stages
+    return now.select("caller_number", _probability(scaler, regression).alias("inactivity_risk"))

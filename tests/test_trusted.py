@@ -182,8 +182,9 @@ def test_inactivity_risk_after_observed_metrics(spark):
     assert observation.get == {"n": 3}
     end = dt.datetime(2026, 3, 20)
     rows = [(str(k), end - dt.timedelta(days=day)) for k in range(20) for day in ([0, 8] if k % 2 else [8 + k / 4])]
-    risk = {r.caller_number: r.inactivity_risk
-            for r in retention.inactivity_risk(spark.createDataFrame(rows, "caller_number string, timestamp timestamp")).collect()}
+    scored = retention.inactivity_risk(spark.createDataFrame(rows, "caller_number string, timestamp timestamp"))
+    assert "UDF" not in scored._jdf.queryExecution().toString()  # a function would take the model, and its session, to the tasks
+    risk = {r.caller_number: r.inactivity_risk for r in scored.collect()}
     assert risk.keys() == {str(k) for k in range(20)}
     assert risk["18"] > risk["1"]
 
