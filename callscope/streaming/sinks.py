@@ -8,13 +8,21 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callscope.session import checkpoint_base
+from callscope.session import STATE_SETTINGS, checkpoint_base, settings
 
 EPOCH = "epoch_id"
 
 
+def start(stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query that keeps its state on disk, whatever the session's own
+    setting: Spark's default store holds all keys in the executors' heap. A
+    query keeps the settings it was started with."""
+    with settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.trigger(availableNow=True).start()
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait until a query started with an available-now trigger has processed
     everything that had landed, and re-raise any failure."""
@@ -31,11 +39,10 @@ def append_files(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     writer = (
         stream.writeStream.format("parquet").outputMode("append")
         .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start(stream, writer)
 
 
 def per_epoch_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -47,12 +54,8 @@ def per_epoch_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     def write(batch: DataFrame, epoch: int) -> None:
         transform(batch, epoch).write.mode("overwrite").parquet(f"{table_dir}/{EPOCH}={epoch}")
 
-    return (
-        stream.writeStream.outputMode(output_mode).foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(write)
+                 .option("checkpointLocation", checkpoint_dir))
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
@@ -110,9 +113,5 @@ def upsert_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str, keys:
         (current.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(table_dir))
 
-    return (
-        stream.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start(stream, stream.writeStream.outputMode("update").foreachBatch(write)
+                 .option("checkpointLocation", checkpoint_dir))

@@ -133,6 +133,17 @@ def test_stream_dedup_keeps_first_arrivals(spark):
     assert same(got, records.dedup_call_records(all_records(spark)))
 
 
+def test_stream_state_lies_on_disk_whatever_the_session_says(spark):
+    base = tempfile.mkdtemp(prefix="callscope-state-")
+    all_records(spark).write.parquet(f"{base}/landing")
+    heap = {"spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    with settings(spark, heap):
+        query = run_available(jobs.start_dedup(spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint"))
+        assert spark.conf.get(*heap) == heap[next(iter(heap))]
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+
+
 def test_stream_dedup_replayed_batch_writes_once(spark):
     """A batch whose output was written but whose commit was lost (a crash
     between the two) runs again on restart and lands once."""
