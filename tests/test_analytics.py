@@ -132,3 +132,10 @@ def test_features_are_counted_over_small_splits(spark, sf0001, monkeypatch):
     monkeypatch.setattr(frame, "checkpoint", noted)
     assert analytics._features(spark, sf0001).count() > 0
     assert seen == [("32m", True)] and spark.conf.get(split) == usual
+
+
+def test_features_of_more_records_use_more_partitions(spark):
+    """A task's share of the callers must not grow with the table."""
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert name not in analytics._feature_settings(spark, 1_000)
+    assert 500_000_000 / int(analytics._feature_settings(spark, 500_000_000)[name]) <= 250_000
