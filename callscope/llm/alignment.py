@@ -25,6 +25,7 @@ PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Both tokenizers start a new token at such a space, so the parts between can be tokenised one by one.
 PART_BREAK = re.compile(r"(?<=[^ ]) (?=\S)")
 TEXT_BYTES = 8 << 20
+PARTS_AT_ONCE = 20_000  # as Python objects, tokens take many times the memory of their text
 PAIR_BITS = 24  # of a pair's key, for the second tokenizer's id
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
@@ -64,8 +65,13 @@ class Aligner:
         self.second_bytes = [_piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
         self.second_sizes = np.array([len(piece) for piece in self.second_bytes])
 
-    def __call__(self, parts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    def __call__(self, parts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """Per part its four measures (all zero if tokens don't give its bytes back), groups and number of links; all links' keys."""
+        found = [self._align(parts.slice(at, PARTS_AT_ONCE).to_pylist()) for at in range(0, len(parts), PARTS_AT_ONCE)]
+        measures, groups, n_links, links = zip(*found, strict=True)
+        return np.concatenate(measures, axis=1), pa.concat_arrays(groups), np.concatenate(n_links), np.concatenate(links)
+
+    def _align(self, parts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         a = [self.first.encode_ordinary(" " + part) for part in parts]
         b = self.second.encode(parts, num_threads=1)
         exact = [b"".join([self.second_bytes[i] for i in ids]) == b" " + part.encode() for part, ids in zip(parts, b, strict=True)]
@@ -93,7 +99,7 @@ class Aligner:
             x, y = next_x, next_y
         bounds = group_upto.tolist()
         joined = [";".join(groups[p:q]) for p, q in zip(bounds, bounds[1:])]
-        return np.stack([n_a, n_b, np.diff(group_upto), n_links]), joined, n_links, links
+        return np.stack([n_a, n_b, np.diff(group_upto), n_links]), pa.array(joined, pa.string()), n_links, links
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -146,12 +152,12 @@ def align_texts(documents: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
         aligner, ids = Aligner(*shared.value), block_ids()
         for batch in batches:
             for first, end, _, _ in text_blocks(batch.column("text"), TEXT_BYTES):
-                split = [PART_BREAK.split(text) for text in batch.column("text").slice(first, end - first).to_pylist()]
+                split = [pa.array(PART_BREAK.split(text.as_py()), pa.large_string()) for text in batch.column("text").slice(first, end - first)]
                 n_parts = np.array([len(own) for own in split])
-                distinct = pa.array([part for own in split for part in own], pa.large_string()).dictionary_encode()
+                distinct = pa.concat_arrays(split).dictionary_encode()
                 del split
                 parts = distinct.indices.to_numpy()
-                measures, groups, part_links, pairs = aligner(distinct.dictionary.to_pylist())
+                measures, groups, part_links, pairs = aligner(distinct.dictionary)
                 # A text with a part that isn't given back has no tokens at all.
                 lossless = _sums((measures[0] == 0)[parts].astype(np.int64), n_parts) == 0
                 totals = np.stack([_sums(own[parts], n_parts) * lossless for own in measures])
@@ -164,7 +170,7 @@ def align_texts(documents: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
                 documents = np.zeros(len(keys), np.int64)
                 np.add.at(documents, held % max(len(keys), 1), copies[held // max(len(keys), 1)])
                 yield one_row(BLOCKS_SCHEMA, next(ids), batch.column("text_key").slice(first, end - first), packed(totals, "<i8"),
-                              packed(n_parts), packed(parts), pa.array(groups, pa.string()), packed(part_links), packed(links),
+                              packed(n_parts), packed(parts), groups, packed(part_links), packed(links),
                               pa.array(keys), pa.array(documents))
 
     path = new_work_dir(spark, "alignments")

@@ -202,3 +202,13 @@ def test_functions_for_tasks_give_their_memory_back():
     assert list(tidy_batches(lambda batches: map(fill, batches))([batch, batch])) == [batch, batch]
     assert tidy(fill)(batch) == batch
     assert used().rss < before + 50_000_000
+
+
+def test_alignment_does_not_depend_on_its_steps(monkeypatch):
+    """Parts are aligned a few at a time to save memory; the made-up parts here give one, several and no tokens back."""
+    aligner = alignment.Aligner(*alignment.read_tokenizers())
+    parts = pa.array(["word", "unbelievably", "x\u3000y", "12,5", "", "word"], pa.large_string())
+    whole = aligner(parts)
+    monkeypatch.setattr(alignment, "PARTS_AT_ONCE", 2)
+    for a, b in zip(whole, aligner(parts), strict=True):
+        assert a.tolist() == b.tolist()
